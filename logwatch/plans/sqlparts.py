@@ -128,3 +128,34 @@ rules_ok AS (
          CAST(duration_text AS BIGINT) AS duration_s, CAST(max_text AS INTEGER) AS max_times
   FROM rules_parsed WHERE reason IS NULL
 )"""
+
+
+def window_sql(source: str, key: str, size_s: int, slide_s: int, extra_where: str = "TRUE") -> str:
+    """Rows of ``source`` assigned to every ``[s, s + size)`` window, ``s`` a multiple of ``slide``."""
+    size, slide = size_s * 1_000_000, slide_s * 1_000_000
+    n = -(-size_s // slide_s)
+    return f"""(
+  SELECT {key}, make_timestamp(ws)::TIMESTAMPTZ AS window_start, make_timestamp(ws + {size})::TIMESTAMPTZ AS window_end
+  FROM (
+    SELECT {key}, epoch_us(ts) AS us, (floor(epoch_us(ts) / {slide}) * {slide})::BIGINT - i * {slide} AS ws
+    FROM {source}, range(0, {n}) t(i) WHERE {extra_where}
+  ) WHERE ws <= us AND us < ws + {size}
+)"""
+
+
+def counts_sql(source: str, key: str, size_s: int, slide_s: int, cnt: str = "cnt", extra_where: str = "TRUE") -> str:
+    return (
+        f"SELECT window_start, window_end, {key}, count(*) AS {cnt} FROM {window_sql(source, key, size_s, slide_s, extra_where)} "
+        f"GROUP BY window_start, window_end, {key}"
+    )
+
+
+def ranked_sql(counts: str, key: str, k: int, cnt: str = "cnt") -> str:
+    return (
+        f"SELECT window_end, rank, {key}, {cnt} FROM (SELECT *, CAST(row_number() OVER "
+        f"(PARTITION BY window_end ORDER BY {cnt} DESC, {key} ASC) AS INTEGER) AS rank FROM ({counts})) WHERE rank <= {k}"
+    )
+
+
+def hot_list_sql(ranked: str, key: str = "req_uri") -> str:
+    return f"SELECT window_end, string_agg({key} || '#-#', '' ORDER BY rank) AS hot_list FROM ({ranked}) GROUP BY window_end"
