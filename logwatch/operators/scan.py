@@ -57,7 +57,7 @@ def prefix_scan(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    bucket: Column,
+    bucket: Column | str,
     prefixes: list[Prefix],
     descending: bool = False,
 ) -> DataFrame:
@@ -67,9 +67,15 @@ def prefix_scan(
     non-decreasing function of it (for example the first order column
     truncated to the hour).  With ``descending=True`` the scan runs from the
     latest row backwards, which gives "following" instead of "preceding".
+
+    ``bucket`` may name an existing column; chained scans that share it
+    reuse the first scan's partitioning instead of shuffling again.
     """
-    b = "_scan_bucket"
-    data = df.withColumn(b, bucket)
+    if isinstance(bucket, str):
+        b, data = bucket, df
+    else:
+        b = "_scan_bucket"
+        data = df.withColumn(b, bucket)
     ordering = [o.desc() if descending else o.asc() for o in order]
     local_w = Window.partitionBy(*keys, b).orderBy(*ordering)
     carry_base = Window.partitionBy(*keys) if keys else Window.partitionBy()
