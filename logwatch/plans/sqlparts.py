@@ -153,7 +153,7 @@ def counts_sql(source: str, key: str, size_s: int, slide_s: int, cnt: str = "cnt
 def ranked_sql(counts: str, key: str, k: int, cnt: str = "cnt") -> str:
     return (
         f"SELECT window_end, rank, {key}, {cnt} FROM (SELECT *, CAST(row_number() OVER "
-        f"(PARTITION BY window_end ORDER BY {cnt} DESC, {key} ASC) AS INTEGER) AS rank FROM ({counts})) WHERE rank <= {k}"
+        f"(PARTITION BY window_end ORDER BY {cnt} DESC, {key} ASC NULLS FIRST) AS INTEGER) AS rank FROM ({counts})) WHERE rank <= {k}"
     )
 
 
