@@ -79,7 +79,7 @@ class KeyValueTable:
         out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch}"))
 
     def exists(self) -> bool:
-        return os.path.isdir(self.path) and any(n.startswith("batch=") for n in os.listdir(self.path))
+        return any(n.startswith("batch=") for n in list_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """Latest row per key: ``key, value, expires_at``."""
@@ -114,3 +114,23 @@ def publish_redis(rows: DataFrame, host: str, port: int = 6379) -> None:
         pipe.execute()
 
     rows.select("key", "value", "expires_at").foreachPartition(write)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
