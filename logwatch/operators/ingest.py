@@ -18,15 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwatch.functions.text import (
-    after_first,
-    epoch_ms_in_range,
-    is_int,
-    is_long,
-    jvm_split,
-    jvm_trim,
-    second_token,
-)
+from logwatch.functions.text import after_first, epoch_ms_in_range, is_int, is_long, jvm_split, jvm_trim
 
 REQUEST_COLUMNS = ["kpart", "offset", "record_ts", "ts", "event", "req_uri", "ip", "user_id"]
 LOGIN_COLUMNS = ["kpart", "offset", "record_ts", "ts", "user_id", "ip", "outcome"]
@@ -52,6 +44,23 @@ def _to_ts(text: Column) -> Column:
     return F.when(epoch_ms_in_range(ms), F.timestamp_millis(ms))
 
 
+def _fields(value: Column, sep: str) -> Column:
+    """Fields of ``value`` with empty trailing ones dropped (empty text gives ``[""]``)."""
+    return F.split(F.regexp_replace(value, f"{sep}+\\z", ""), sep, -1)
+
+
+def _finish(staged: DataFrame, typed: list[Column], reason: Column) -> DataFrame:
+    """Attach typed columns and the reject reason through a one-row generator.
+
+    Each parse step is its own projection over the previous one's columns, so
+    a line is split once and each field once.  The last step is an ``inline``
+    of one struct: a filter on ``reject_reason`` cannot be pushed below a
+    generator, so it never re-evaluates the parse.
+    """
+    out = F.inline(F.array(F.struct(*typed, reason.alias("reject_reason"))))
+    return staged.select("kpart", "offset", "record_ts", "value", out)
+
+
 def parse_requests(msgs: DataFrame, keep_colons: bool = False) -> DataFrame:
     """Parse request messages.
 
@@ -63,29 +72,32 @@ def parse_requests(msgs: DataFrame, keep_colons: bool = False) -> DataFrame:
     ``time`` (not a 64-bit integer), ``value`` (a field without a value),
     ``user`` (user id not a 32-bit integer).
     """
-    fields = jvm_split(F.col("value"), ",")
-    time_text = jvm_trim(F.get(fields, 0))
-    pick = after_first if keep_colons else second_token
-    raw = [pick(F.get(fields, i)) for i in range(1, 5)]
-    event, uri, ip, user = (jvm_trim(c) for c in raw)
-    reason = (
-        F.when(F.col("value").isNull() | (F.size(fields) < 5), "fields")
-        .when(~_time_ok(time_text), "time")
-        .when(raw[0].isNull() | raw[1].isNull() | raw[2].isNull() | raw[3].isNull(), "value")
-        .when(~is_int(user), "user")
+    base = ["kpart", "offset", "record_ts", "value"]
+    split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
+    pick = (lambda c: after_first(c)) if keep_colons else (lambda c: F.get(_fields(c, ":"), 1))
+    tokens = split.select(
+        *base,
+        F.size("_f").alias("_n"),
+        jvm_trim(F.get(F.col("_f"), 0)).alias("_t"),
+        *[pick(F.get(F.col("_f"), i)).alias(f"_v{i}") for i in range(1, 5)],
     )
-    return msgs.select(
-        "kpart",
-        "offset",
-        "record_ts",
-        "value",
-        _to_ts(time_text).alias("ts"),
-        event.alias("event"),
-        uri.alias("req_uri"),
-        ip.alias("ip"),
-        user.try_cast("int").alias("user_id"),
-        reason.alias("reject_reason"),
+    trimmed = tokens.select(
+        *base, "_n", "_t", *[F.col(f"_v{i}") for i in range(1, 5)], *[jvm_trim(F.col(f"_v{i}")).alias(f"_w{i}") for i in range(1, 5)]
+    )
+    reason = (
+        F.when(F.col("value").isNull() | (F.col("_n") < 5), "fields")
+        .when(~_time_ok(F.col("_t")), "time")
+        .when(F.col("_v1").isNull() | F.col("_v2").isNull() | F.col("_v3").isNull() | F.col("_v4").isNull(), "value")
+        .when(~is_int(F.col("_w4")), "user")
     )
+    typed = [
+        _to_ts(F.col("_t")).alias("ts"),
+        F.col("_w1").alias("event"),
+        F.col("_w2").alias("req_uri"),
+        F.col("_w3").alias("ip"),
+        F.col("_w4").try_cast("int").alias("user_id"),
+    ]
+    return _finish(trimmed, typed, reason)
 
 
 def parse_logins(msgs: DataFrame) -> DataFrame:
@@ -95,27 +107,29 @@ def parse_logins(msgs: DataFrame) -> DataFrame:
     ``time`` (field 1 not a 64-bit integer), ``value`` (field 4 or 5 without a
     second ``:`` token), ``user`` (user id not a 64-bit integer).
     """
-    fields = jvm_split(F.col("value"), ",")
-    time_text = F.get(fields, 0)
-    ip = second_token(F.get(fields, 3))
-    user = second_token(F.get(fields, 4))
-    reason = (
-        F.when(F.col("value").isNull() | (F.size(fields) < 6), "fields")
-        .when(~_time_ok(time_text), "time")
-        .when(ip.isNull() | user.isNull(), "value")
-        .when(~is_long(user), "user")
+    base = ["kpart", "offset", "record_ts", "value"]
+    split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
+    tokens = split.select(
+        *base,
+        F.size("_f").alias("_n"),
+        F.get(F.col("_f"), 0).alias("_t"),
+        F.get(_fields(F.get(F.col("_f"), 3), ":"), 1).alias("_ip"),
+        F.get(_fields(F.get(F.col("_f"), 4), ":"), 1).alias("_user"),
+        F.get(F.col("_f"), 5).alias("_outcome"),
     )
-    return msgs.select(
-        "kpart",
-        "offset",
-        "record_ts",
-        "value",
-        _to_ts(time_text).alias("ts"),
-        user.try_cast("bigint").alias("user_id"),
-        ip.alias("ip"),
-        F.get(fields, 5).alias("outcome"),
-        reason.alias("reject_reason"),
+    reason = (
+        F.when(F.col("value").isNull() | (F.col("_n") < 6), "fields")
+        .when(~_time_ok(F.col("_t")), "time")
+        .when(F.col("_ip").isNull() | F.col("_user").isNull(), "value")
+        .when(~is_long(F.col("_user")), "user")
     )
+    typed = [
+        _to_ts(F.col("_t")).alias("ts"),
+        F.col("_user").try_cast("bigint").alias("user_id"),
+        F.col("_ip").alias("ip"),
+        F.col("_outcome").alias("outcome"),
+    ]
+    return _finish(tokens, typed, reason)
 
 
 def parse_rule_changes(msgs: DataFrame) -> DataFrame:
@@ -125,34 +139,45 @@ def parse_rule_changes(msgs: DataFrame) -> DataFrame:
     must name only fields in ``RULE_KEY_FIELDS``; other actions are not
     checked.  Reasons: ``fields``, ``number``, ``field_name``.
     """
-    fields = jvm_split(F.col("value"), ",")
-    rule_id, action, names_text, duration, max_times = (F.get(fields, i) for i in range(5))
-    names = jvm_split(F.translate(names_text, "{}", ""), "#")
+    base = ["kpart", "offset", "record_ts", "value"]
+    split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
+    tokens = split.select(
+        *base,
+        F.size("_f").alias("_n"),
+        *[F.get(F.col("_f"), i).alias(f"_v{i}") for i in range(5)],
+    )
+    names = jvm_split(F.translate(F.col("_v2"), "{}", ""), "#")
     valid = F.array(*[F.lit(n) for n in RULE_KEY_FIELDS])
     bad_name = F.exists(names, lambda n: ~F.array_contains(valid, n))
     reason = (
-        F.when(F.col("value").isNull() | (F.size(fields) < 5), "fields")
-        .when(~(is_int(rule_id) & is_long(duration) & is_int(max_times)), "number")
-        .when(action.isin("add", "update") & bad_name, "field_name")
+        F.when(F.col("value").isNull() | (F.col("_n") < 5), "fields")
+        .when(~(is_int(F.col("_v0")) & is_long(F.col("_v3")) & is_int(F.col("_v4"))), "number")
+        .when(F.col("_v1").isin("add", "update") & bad_name, "field_name")
     )
-    return msgs.select(
-        "kpart",
-        "offset",
-        "record_ts",
-        "value",
+    typed = [
         F.col("record_ts").alias("effective_ts"),
-        rule_id.try_cast("int").alias("rule_id"),
-        action.alias("action"),
+        F.col("_v0").try_cast("int").alias("rule_id"),
+        F.col("_v1").alias("action"),
         names.alias("key_names"),
-        duration.try_cast("bigint").alias("duration_s"),
-        max_times.try_cast("int").alias("max_times"),
-        reason.alias("reject_reason"),
-    )
+        F.col("_v3").try_cast("bigint").alias("duration_s"),
+        F.col("_v4").try_cast("int").alias("max_times"),
+    ]
+    return _finish(tokens, typed, reason)
+
+
+def _with_ids(columns: list[str]) -> list[str]:
+    return ["kpart", "offset", *[c for c in columns if c not in ("kpart", "offset")]]
 
 
 def accepted(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """Accepted rows, one per message."""
-    return parsed.filter(F.col("reject_reason").isNull()).select(*columns).dropDuplicates(["kpart", "offset"])
+    """Accepted rows, one per message, with ``kpart, offset`` and ``columns``.
+
+    Copies of a message are identical, so their parsed columns are too: a
+    ``distinct`` over the message id and just the needed columns removes them
+    with a hash aggregate (partial before the shuffle), shuffling only those
+    narrow columns.
+    """
+    return parsed.filter(F.col("reject_reason").isNull()).select(*_with_ids(columns)).distinct()
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -160,7 +185,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return (
         parsed.filter(F.col("reject_reason").isNotNull())
         .select("kpart", "offset", "record_ts", "value", F.col("reject_reason").alias("reason"))
-        .dropDuplicates(["kpart", "offset"])
+        .distinct()
     )
 
 
@@ -169,14 +194,14 @@ def split_rejects(parsed: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     return accepted(parsed, columns), rejected(parsed)
 
 
-def requests(msgs: DataFrame, keep_colons: bool = False) -> DataFrame:
-    """Accepted request rows of a topic."""
-    return accepted(parse_requests(msgs, keep_colons), REQUEST_COLUMNS)
+def requests(msgs: DataFrame, keep_colons: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Accepted request rows of a topic (optionally only ``columns`` besides the id)."""
+    return accepted(parse_requests(msgs, keep_colons), columns or REQUEST_COLUMNS)
 
 
-def logins(msgs: DataFrame) -> DataFrame:
-    """Accepted login rows of a topic."""
-    return accepted(parse_logins(msgs), LOGIN_COLUMNS)
+def logins(msgs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Accepted login rows of a topic (optionally only ``columns`` besides the id)."""
+    return accepted(parse_logins(msgs), columns or LOGIN_COLUMNS)
 
 
 def rule_changes(msgs: DataFrame) -> DataFrame:

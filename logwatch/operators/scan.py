@@ -78,13 +78,26 @@ def prefix_scan(
         data = df.withColumn(b, bucket)
     ordering = [o.desc() if descending else o.asc() for o in order]
     local_w = Window.partitionBy(*keys, b).orderBy(*ordering)
-    carry_base = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    tmp = {p.name: f"_scan_in_{p.name}" for p in prefixes}
+    running = local_w.rowsBetween(Window.unboundedPreceding, 0)
+    before = local_w.rowsBetween(Window.unboundedPreceding, -1)
     for p in prefixes:
-        frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if p.inclusive else -1)
-        data = data.withColumn(tmp[p.name], p.expr).withColumn(f"_scan_local_{p.name}", _AGG[p.how](F.col(tmp[p.name])).over(frame))
-
-    summary = data.groupBy(*keys, b).agg(*[_AGG[p.how](F.col(tmp[p.name])).alias(f"_scan_total_{p.name}") for p in prefixes])
+        data = data.withColumn(f"_scan_in_{p.name}", p.expr)
+    # One window pass gives each row its in-bucket prefix and marks the last
+    # row of its bucket, whose running aggregate is the bucket's total.
+    local = data.select(
+        "*",
+        *[
+            _AGG[p.how](F.col(f"_scan_in_{p.name}")).over(running if p.inclusive else before).alias(f"_scan_local_{p.name}")
+            for p in prefixes
+        ],
+        *[_AGG[p.how](F.col(f"_scan_in_{p.name}")).over(running).alias(f"_scan_run_{p.name}") for p in prefixes],
+        F.lead(F.lit(1)).over(local_w).isNull().alias("_scan_last"),
+    )
+    # The summary is read from the same window output, so both branches share
+    # one shuffle of the rows (Spark reuses the exchange) and only the small
+    # per-bucket table moves again.
+    summary = local.filter(F.col("_scan_last")).select(*keys, b, *[F.col(f"_scan_run_{p.name}").alias(f"_scan_total_{p.name}") for p in prefixes])
+    carry_base = Window.partitionBy(*keys) if keys else Window.partitionBy()
     bucket_order = F.col(b).desc() if descending else F.col(b).asc()
     carry_w = carry_base.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -92,12 +105,12 @@ def prefix_scan(
         b,
         *[_AGG[p.how](F.col(f"_scan_total_{p.name}")).over(carry_w).alias(f"_scan_carry_{p.name}") for p in prefixes],
     )
-    joined = data.join(carry, on=[*keys, b], how="left")
-    out = joined.select(
+    joined = local.join(carry, on=[*keys, b], how="left")
+    return joined.select(
         *df.columns,
+        *([] if b in df.columns or isinstance(bucket, str) else []),
         *[_combine(p.how, F.col(f"_scan_local_{p.name}"), F.col(f"_scan_carry_{p.name}")).alias(p.name) for p in prefixes],
     )
-    return out
 
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:

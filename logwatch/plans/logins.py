@@ -130,7 +130,7 @@ def flagged_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests made while their user was flagged."""
     intervals = srv.flagged_intervals(warnings_of(accepted_logins(spark, data_dir))).select("user_id", "flag_from", "flag_to")
-    reqs = ing.requests(read_topic(spark, data_dir, REQUEST_TOPIC)).select(
+    reqs = ing.requests(read_topic(spark, data_dir, REQUEST_TOPIC), columns=["ts", "user_id", "req_uri"]).select(
         "kpart", "offset", "ts", F.col("user_id").cast("bigint").alias("user_id"), "req_uri"
     )
     hits = interval_join(reqs, intervals, "user_id", "ts", "flag_from", "flag_to")

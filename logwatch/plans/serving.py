@@ -17,7 +17,7 @@ MERGE_AS_OF = "2026-03-03 00:00:00+00:00"
 
 def merged_store(spark: SparkSession, data_dir: str, as_of: str = MERGE_AS_OF) -> DataFrame:
     """The merged store as a DataFrame (not written)."""
-    lists = hot_page_lists(accepted_requests(spark, data_dir))
+    lists = hot_page_lists(accepted_requests(spark, data_dir, ["ts", "req_uri"]))
     flags = srv.flagged_users(warnings_of(accepted_logins(spark, data_dir)), as_of)
     return srv.merge_store(read_kv_dump(spark, data_dir), lists, flags, as_of)
 

@@ -25,13 +25,13 @@ from logwatch.sources.topics import LOGIN_TOPIC, REQUEST_TOPIC, read_topic
 HOT_SIZE, HOT_SLIDE, HOT_K = "10 seconds", "5 seconds", 2
 
 
-def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ing.requests(read_topic(spark, data_dir, REQUEST_TOPIC))
+def accepted_requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return ing.requests(read_topic(spark, data_dir, REQUEST_TOPIC), columns=columns)
 
 
 def url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per URI in every 10 s window sliding by 5 s."""
-    return win.window_counts(accepted_requests(spark, data_dir), "req_uri", HOT_SIZE, HOT_SLIDE)
+    return win.window_counts(accepted_requests(spark, data_dir, ["ts", "req_uri"]), "req_uri", HOT_SIZE, HOT_SLIDE)
 
 
 def top_urls_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def run_hot_pages(spark: SparkSession, msgs: DataFrame, out_dir: str) -> DataFra
     """
     parsed = ing.parse_requests(msgs)
     write_table(ing.rejected(parsed), os.path.join(out_dir, "rejects"))
-    lists = write_table(hot_page_lists(ing.accepted(parsed, ing.REQUEST_COLUMNS)), os.path.join(out_dir, "hot_lists"))
+    lists = write_table(hot_page_lists(ing.accepted(parsed, ["ts", "req_uri"])), os.path.join(out_dir, "hot_lists"))
     latest = srv.latest_hot_list(lists).select("key", "value", F.lit(None).cast("timestamp").alias("expires_at"), "window_end")
     KeyValueTable(spark, os.path.join(out_dir, "serving")).upsert(latest, batch="replay", version="window_end")
     return lists
@@ -67,7 +67,7 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of ``hoturl`` after the replay, written to a serving table."""
     out = run_dir(spark, "latest_hot_list")
-    latest = srv.latest_hot_list(hot_page_lists(accepted_requests(spark, data_dir)))
+    latest = srv.latest_hot_list(hot_page_lists(accepted_requests(spark, data_dir, ["ts", "req_uri"])))
     latest = write_table(latest, os.path.join(out, "latest"))
     store = KeyValueTable(spark, os.path.join(out, "serving"))
     store.upsert(latest.select("key", "value", F.lit(None).cast("timestamp").alias("expires_at"), "window_end"), "replay", "window_end")
@@ -76,36 +76,37 @@ def latest_hot_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_list_serving_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each published hot list was live."""
-    return srv.hot_list_history(hot_page_lists(accepted_requests(spark, data_dir)))
+    return srv.hot_list_history(hot_page_lists(accepted_requests(spark, data_dir, ["ts", "req_uri"])))
 
 
 def tumbling_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per URI per minute."""
-    counts = win.tumbling_counts(accepted_requests(spark, data_dir), "req_uri", "1 minute")
+    counts = win.tumbling_counts(accepted_requests(spark, data_dir, ["ts", "req_uri"]), "req_uri", "1 minute")
     return counts.select("window_start", "req_uri", "cnt")
 
 
 def top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two busiest client addresses of every 10 s window sliding by 5 s."""
-    counts = win.window_counts(accepted_requests(spark, data_dir), "ip", HOT_SIZE, HOT_SLIDE)
+    counts = win.window_counts(accepted_requests(spark, data_dir, ["ts", "ip"]), "ip", HOT_SIZE, HOT_SLIDE)
     return win.ranked_counts(counts, "ip", HOT_K)
 
 
 def event_mix_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per event type per minute."""
-    reqs = accepted_requests(spark, data_dir)
+    reqs = accepted_requests(spark, data_dir, ["ts", "event"])
     return reqs.groupBy(floor_time(F.col("ts"), 60).alias("minute"), "event").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def hot_pages_hourly_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most requested URIs of every 1 h window sliding by 30 min."""
-    counts = win.window_counts(accepted_requests(spark, data_dir), "req_uri", "1 hour", "30 minutes")
+    counts = win.window_counts(accepted_requests(spark, data_dir, ["ts", "req_uri"]), "req_uri", "1 hour", "30 minutes")
     return win.ranked_counts(counts, "req_uri", 10)
 
 
 def top_failing_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with the most failed logins in every 10 s window sliding by 5 s."""
-    fails = ing.logins(read_topic(spark, data_dir, LOGIN_TOPIC)).filter(F.col("outcome") == "fail")
+    logins = ing.logins(read_topic(spark, data_dir, LOGIN_TOPIC), ["ts", "ip", "outcome"])
+    fails = logins.filter(F.col("outcome") == "fail")
     counts = win.window_counts(fails, "ip", HOT_SIZE, HOT_SLIDE, count_name="failures")
     return win.ranked_counts(counts, "ip", HOT_K, "failures")
 
