@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.functions.time import floor_time
+from logwatch.operators import heavy_hitters as hh
 from logwatch.operators import ingest as ing
 from logwatch.operators import serving as srv
 from logwatch.operators import windows as win
@@ -111,6 +112,17 @@ def top_failing_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.ranked_counts(counts, "ip", HOT_K, "failures")
 
 
+def hot_pages_approx(spark: SparkSession, data_dir: str, capacity: int = hh.DEFAULT_CAPACITY) -> DataFrame:
+    """Top two URIs per 10 s window sliding by 5 s from bounded-memory counts.
+
+    Counts are Misra-Gries estimates: never above the exact count and at most
+    ``N / (capacity + 1)`` below it, ``N`` being the window's request count.
+    """
+    reqs = accepted_requests(spark, data_dir, ["ts", "req_uri"])
+    rows = reqs.select(F.explode(hh.sliding_window_ends("ts", 10, 5)).alias("window_end"), "req_uri")
+    return hh.approx_top_k(rows, "window_end", "req_uri", HOT_K, capacity)
+
+
 URL_WINDOW_COUNTS_SQL = f"WITH {REQUEST_PARSE_SQL} {counts_sql('requests_ok', 'req_uri', 10, 5)}"
 
 TOP_URLS_PER_WINDOW_SQL = f"WITH {REQUEST_PARSE_SQL} {ranked_sql(counts_sql('requests_ok', 'req_uri', 10, 5), 'req_uri', 2)}"

@@ -40,6 +40,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a plan would otherwise recompute an expensive input for
+    several branches (a prefix scan reads its input twice).  The checkpoint
+    survives lost executors, unlike a cache.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(checkpoint_root(spark), "logwatch", "rdd"))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "logwatch", job, uuid.uuid4().hex)
