@@ -14,6 +14,7 @@ def _parse(spark, fn, values):
 
 
 def test_request_lines(spark):
+    # Made-up log lines for the test, including deliberately broken ones.
     lines = [
         "101000,event:view,requestUri:/a,ip:10.0.0.1,userId:7",
         " 102000 ,event: view ,requestUri: /a ,ip:10.0.0.2,userId: 8 ",
