@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that String.trim strips: every code point up to U+0020.
-_TRIM_PATTERN = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
+# Characters that String.trim strips: every code point from U+0000 to U+0020.
+TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # An optional sign and decimal digits, nothing else.
 _INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
@@ -22,8 +22,16 @@ MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def jvm_trim(c: Column) -> Column:
-    """Strip code points U+0000..U+0020 from both ends, as String.trim does."""
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    """Strip code points U+0000..U+0020 from both ends, as String.trim does.
+
+    Spark's ``trim`` with a character set does this without a regular expression.
+    """
+    return F.trim(c, F.lit(TRIM_CHARS))
+
+
+def drop_trailing(c: Column, sep: str) -> Column:
+    """``c`` without trailing ``sep`` characters: the empty fields ``String.split`` drops."""
+    return F.rtrim(c, F.lit(sep))
 
 
 def jvm_split(c: Column, sep: str) -> Column:
@@ -32,7 +40,7 @@ def jvm_split(c: Column, sep: str) -> Column:
     ``sep`` must be a single character that is literal in a regular expression.
     Text that is empty once trailing separators are removed gives an empty array.
     """
-    stripped = F.regexp_replace(c, f"{sep}+\\z", "")
+    stripped = drop_trailing(c, sep)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, sep, -1))
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwatch.functions.text import after_first, epoch_ms_in_range, is_int, is_long, jvm_split, jvm_trim
+from logwatch.functions.text import after_first, drop_trailing, epoch_ms_in_range, is_int, is_long, jvm_split, jvm_trim
 
 REQUEST_COLUMNS = ["kpart", "offset", "record_ts", "ts", "event", "req_uri", "ip", "user_id"]
 LOGIN_COLUMNS = ["kpart", "offset", "record_ts", "ts", "user_id", "ip", "outcome"]
@@ -46,7 +46,7 @@ def _to_ts(text: Column) -> Column:
 
 def _fields(value: Column, sep: str) -> Column:
     """Fields of ``value`` with empty trailing ones dropped (empty text gives ``[""]``)."""
-    return F.split(F.regexp_replace(value, f"{sep}+\\z", ""), sep, -1)
+    return F.split(drop_trailing(value, sep), sep, -1)
 
 
 def _finish(staged: DataFrame, typed: list[Column], reason: Column) -> DataFrame:
@@ -194,6 +194,20 @@ def split_rejects(parsed: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     return accepted(parsed, columns), rejected(parsed)
 
 
+def parsed_once(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """A parsed topic cut down for jobs that write both outputs, checkpointed once.
+
+    Keeps the message id, ``record_ts``, ``columns`` and the reason, and the
+    raw line only for rejected messages, so both :func:`accepted` and
+    :func:`rejected` read the narrow checkpoint instead of parsing twice.
+    """
+    from logwatch.sources.store import materialize
+
+    keep = _with_ids(["record_ts", *columns])
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    return materialize(parsed.select(*dict.fromkeys(keep), raw, "reject_reason"))
+
+
 def requests(msgs: DataFrame, keep_colons: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Accepted request rows of a topic (optionally only ``columns`` besides the id)."""
     return accepted(parse_requests(msgs, keep_colons), columns or REQUEST_COLUMNS)

@@ -36,7 +36,7 @@ def run_login_warnings(spark: SparkSession, msgs: DataFrame, out_dir: str) -> Da
     key ``logfail<user_id> = yes`` per warned user expiring 120 s after that
     user's latest warning.  Returns the warnings table.
     """
-    parsed = ing.parse_logins(msgs)
+    parsed = ing.parsed_once(ing.parse_logins(msgs), ing.LOGIN_COLUMNS)
     write_table(ing.rejected(parsed), os.path.join(out_dir, "rejects"))
     warns = write_table(warnings_of(ing.accepted(parsed, ing.LOGIN_COLUMNS)), os.path.join(out_dir, "warnings"))
     latest = warns.groupBy("user_id").agg(F.max("last_fail_ts").alias("last"))

@@ -52,7 +52,7 @@ def run_hot_pages(spark: SparkSession, msgs: DataFrame, out_dir: str) -> DataFra
     latest list under ``hoturl`` (no expiry) in the serving table at
     ``out_dir/serving``.  Returns the hot-list table.
     """
-    parsed = ing.parse_requests(msgs)
+    parsed = ing.parsed_once(ing.parse_requests(msgs), ["ts", "req_uri"])
     write_table(ing.rejected(parsed), os.path.join(out_dir, "rejects"))
     lists = write_table(hot_page_lists(ing.accepted(parsed, ["ts", "req_uri"])), os.path.join(out_dir, "hot_lists"))
     latest = srv.latest_hot_list(lists).select("key", "value", F.lit(None).cast("timestamp").alias("expires_at"), "window_end")
