@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.functions.time import add_seconds
+from logwatch.functions.time import add_seconds, floor_time
 from logwatch.operators import ingest as ing
 from logwatch.operators import patterns as pat
 from logwatch.operators import serving as srv
 from logwatch.operators.joins import interval_join
-from logwatch.plans.sqlparts import LOGIN_PARSE_SQL, REQUEST_PARSE_SQL
+from logwatch.plans.sqlparts import LOGIN_PARSE_SQL, REQUEST_PARSE_SQL, floor_ts
 from logwatch.sources.store import KeyValueTable, run_dir, write_table
 from logwatch.sources.topics import LOGIN_TOPIC, REQUEST_TOPIC, read_topic
 
@@ -137,6 +137,36 @@ def flagged_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("kpart", "offset", "ts", "user_id", "req_uri", "flag_from")
 
 
+def login_outcomes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins per hour of event time and outcome exactly as sent, with distinct users and addresses.
+
+    Shows the volume of guessing and of outcomes the pattern does not count
+    as failures (``FAIL``, ``fail `` and the like).
+    """
+    rows = ing.logins(read_topic(spark, data_dir, LOGIN_TOPIC), ["ts", "user_id", "ip", "outcome"])
+    return rows.groupBy(floor_time(F.col("ts"), 3600).alias("hour"), "outcome").agg(
+        F.count(F.lit(1)).alias("logins"),
+        F.countDistinct("user_id").alias("users"),
+        F.countDistinct("ip").alias("ips"),
+    )
+
+
+def ip_failure_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client address and hour: attempts, failures, distinct accounts and failure share.
+
+    An address failing against many accounts is the case the address-keyed
+    rules are tuned for; one failing against one account is a forgotten
+    password.
+    """
+    rows = ing.logins(read_topic(spark, data_dir, LOGIN_TOPIC), ["ts", "user_id", "ip", "outcome"])
+    per = rows.groupBy("ip", floor_time(F.col("ts"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(pat.is_failure(), 1)).alias("failures"),
+        F.countDistinct("user_id").alias("users"),
+    )
+    return per.withColumn("failure_share", (F.col("failures") / F.col("attempts")).cast("double"))
+
+
 _MATCHES_SQL = f"""
 WITH {LOGIN_PARSE_SQL},
 o AS (
@@ -211,3 +241,14 @@ FLAGGED_USER_REQUESTS_SQL = (
 SELECT r.kpart, r."offset", r.ts, CAST(r.user_id AS BIGINT) AS user_id, r.req_uri, i.flag_from
 FROM requests_ok r JOIN intervals i ON CAST(r.user_id AS BIGINT) = i.user_id AND r.ts >= i.flag_from AND r.ts < i.flag_to"""
 )
+
+LOGIN_OUTCOMES_PER_HOUR_SQL = (
+    f"WITH {LOGIN_PARSE_SQL} SELECT {floor_ts('ts', 3600)} AS hour, outcome, count(*) AS logins, "
+    "count(DISTINCT user_id) AS users, count(DISTINCT ip) AS ips FROM logins_ok GROUP BY ALL"
+)
+
+IP_FAILURE_RATE_PER_HOUR_SQL = (
+    f"WITH {LOGIN_PARSE_SQL} SELECT ip, {floor_ts('ts', 3600)} AS hour, count(*) AS attempts, "
+    "count(*) FILTER (WHERE outcome = 'fail') AS failures, count(DISTINCT user_id) AS users, "
+    "(count(*) FILTER (WHERE outcome = 'fail')) / count(*) AS failure_share FROM logins_ok GROUP BY ALL"
+)

@@ -86,3 +86,35 @@ def test_backwards_scan_without_keys(spark):
     df = spark.createDataFrame([(s,) for s in [5, 1, 9, 3]], "sec long").withColumn("ts", F.timestamp_seconds("sec"))
     out = prefix_scan(df, [], [F.col("ts")], time_bucket(F.col("ts"), 2), [Prefix("nxt", F.col("sec"), "min")], descending=True)
     assert {r.sec: r.nxt for r in out.collect()} == {1: 3, 3: 5, 5: 9, 9: None}
+
+
+@SETTINGS
+@given(st.lists(ROW, max_size=40), st.integers(0, 15), st.integers(0, 3), st.lists(st.integers(0, 60), max_size=4))
+def test_streaks_advanced_by_interval(spark, rows, dur, mx, cuts):
+    """Open-streak state carried across intervals gives the same alerts as one pass."""
+    df = _frame(spark, rows).select(
+        F.lit(1).alias("rule_id"), F.col("key").alias("group_key"), "ts", F.col("seq").alias("offset"),
+        F.lit(0).alias("kpart"), "outcome", F.lit(0).cast("bigint").alias("user_id"),
+        F.lit(dur).cast("bigint").alias("duration_s"), F.lit(mx).alias("max_times"),
+    )
+    bounds = [None, *sorted(set(cuts)), None]
+    state = spark.createDataFrame([], stk.OPEN_STREAK_SCHEMA)
+    got = set()
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.filter(F.unix_seconds("ts") > lo)
+        if hi is not None:
+            part = part.filter(F.unix_seconds("ts") <= hi)
+        streaks = stk.advance_streaks(part, state, bucket_seconds=7).cache()
+        due = streaks.filter(F.col("deadline_ts").isNotNull())
+        if lo is not None:
+            due = due.filter(F.unix_seconds("deadline_ts") > lo)
+        if hi is not None:
+            due = due.filter(F.unix_seconds("deadline_ts") <= hi)
+        for r in stk.streak_alerts(due, ["offset"]).collect():
+            got.add((r.group_key, r.first_offset, r.fail_count, int(r.last_fail_ts.timestamp())))
+        state = spark.createDataFrame(stk.open_streaks(streaks).collect(), stk.OPEN_STREAK_SCHEMA)
+        streaks.unpersist()
+    want = alerts([(k, t, i, f, dur, mx) for i, (k, t, f) in enumerate(rows)])
+    assert got == want
