@@ -75,10 +75,12 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, **options: s
     """Streaming read of a topic.
 
     ``source`` is either ``"kafka"`` (options such as ``kafka.bootstrap.servers``
-    are passed through and the topic is subscribed) or a directory holding
-    Parquet files of messages.  For a directory, only files named after the
-    topic's table, or any files under a folder of that name, are read.
+    are passed through and the topic is subscribed) or a data folder: the
+    topic's table there, ``<table>.parquet`` as one file or a folder, or a
+    folder ``<table>`` of message files arriving over time.
     """
+    from logwatch.sources.store import is_file, path_exists
+
     if source == "kafka":
         raw = spark.readStream.format("kafka").option("subscribe", topic)
         for k, v in options.items():
@@ -95,11 +97,32 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, **options: s
         reader = reader.option(k, v)
     table = TOPIC_TABLES[topic]
     single = table_path(source, table)
-    if os.path.isfile(single):
+    if is_file(spark, single):
         return reader.option("pathGlobFilter", os.path.basename(single)).parquet(source)
+    if path_exists(spark, single):
+        return reader.parquet(single)
     return reader.parquet(os.path.join(source, table))
 
 
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Plain text files of log lines as topic messages.
+
+    Text has no partition or offset: ``kpart`` is 0, ``offset`` a line id
+    that is unique within the read, and ``record_ts`` null.  The parsers and
+    jobs then run unchanged; with no offsets, equal lines stay distinct
+    messages.
+    """
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(path)
+    return lines.select(
+        F.lit(0).alias("kpart"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.lit(None).cast("timestamp").alias("record_ts"),
+        F.lit(None).cast("string").alias("record_key"),
+        F.col("value"),
+    )
+
+
 def with_topic(df: DataFrame, topic: str) -> DataFrame:
     """Prefix a topic column."""
     return df.select(F.lit(topic).alias("topic"), *df.columns)

@@ -124,3 +124,13 @@ def test_strict_mode_raises(spark):
         ing.fail_on_rejects(ing.parse_logins(msgs), ing.LOGIN_COLUMNS)
     ok = topic_frame(spark, ["1000,a,b,ip:1,username:7,fail"])
     assert ing.fail_on_rejects(ing.parse_logins(ok), ing.LOGIN_COLUMNS).count() == 1
+
+
+def test_plain_text_lines(spark, tmp_path):
+    # Made-up lines written to a text file for the test.
+    path = tmp_path / "req.log"
+    path.write_text("101000,event:view,requestUri:/a,ip:1,userId:7\nnot a line\n")
+    from logwatch.sources.topics import read_lines
+
+    parsed = ing.parse_requests(read_lines(spark, str(path))).collect()
+    assert sorted(r.reject_reason or "ok" for r in parsed) == ["fields", "ok"]
