@@ -11,7 +11,7 @@ also goes, as a halo copy, to the next bucket when it lies within ``within``
 of that bucket's start.  The predecessors of any row that can still complete
 a match are then in its own bucket, so each (key, bucket) is matched
 independently.  With buckets of at least ``4 * within`` the halo adds under
-a quarter of the rows (under 1 % for 30 s spans and hourly buckets).
+a quarter of the rows (5 % for 30 s spans and the default 10-minute buckets).
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def consecutive_matches(
     ts: str = "ts",
     tiebreak: list[str] | None = None,
     carry: list[str] | None = None,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = 600,
 ) -> DataFrame:
     """Rows that complete a match, with columns of the ``n - 1`` rows before them.
 

@@ -140,3 +140,13 @@ def test_flag_intervals_and_expiry(spark):
     live_219 = srv.flagged_users(w, _ts(219)).collect()
     assert [(r.key, r.value) for r in live_219] == [("logfail7", "yes")]
     assert srv.flagged_users(w, _ts(220)).count() == 0
+
+
+def test_many_rule_versions_take_the_bucketed_join(spark):
+    """With more versions than the broadcast limit the day-bucket join gives the same fan-out."""
+    events = [(7, 5, "ok"), (7, 10, "ok"), (7, 86400 * 3 + 1, "fail")]
+    versions = rl.fixed_rule(spark, 1, ["userId"], 10, 2).unionByName(rl.fixed_rule(spark, 2, ["ip"], 10, 2))
+    logins = _logins(spark, events)
+    small = {(r.offset, r.rule_id, r.group_key) for r in rl.apply_rules(logins, versions).collect()}
+    big = {(r.offset, r.rule_id, r.group_key) for r in rl.apply_rules(logins, versions, max_broadcast=0).collect()}
+    assert small == big and len(small) == 6
