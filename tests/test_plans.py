@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from logwatch.plans import logins, rules, trending
 
 
@@ -26,3 +28,31 @@ def test_hot_pages_plan(spark, small_dir):
 def test_rule_table_is_broadcast(spark, small_dir):
     text = _plan(rules.rule_fanout(spark, small_dir))
     assert "BroadcastNestedLoopJoin" in text
+
+
+def test_hot_keys_are_split_by_time_bucket(spark):
+    """One user with every row still spreads over many (key, bucket) partitions."""
+    from pyspark.sql import functions as F
+
+    from logwatch.operators import patterns as pat
+    from logwatch.operators import streaks as stk
+
+    rows = spark.range(0, 6000).select(
+        F.lit(1).cast("bigint").alias("user_id"),
+        F.timestamp_seconds(F.col("id") * 6).alias("ts"),
+        F.col("id").alias("offset"),
+        F.lit(0).alias("kpart"),
+        F.when(F.col("id") % 3 == 0, "success").otherwise("fail").alias("outcome"),
+        F.lit("10.0.0.1").alias("ip"),
+    )
+    text = _plan(pat.login_failure_matches(rows, 3, 30))
+    assert re.search(r"windowspecdefinition\(user_id#\d+L?, _bucket#\d+L?", text)
+    m = pat.consecutive_matches(rows, "user_id", pat.is_failure(), 3, 30, tiebreak=["offset", "kpart"])
+    buckets = rows.select((F.floor(F.unix_seconds("ts") / 600)).alias("b")).distinct().count()
+    assert buckets >= 50
+    assert m.count() == 0  # every third row succeeds, so no three failures in a row
+
+    fan = rows.select(F.lit(1).alias("rule_id"), F.lit("{}").alias("group_key"), "ts", "offset", "kpart", "outcome",
+                      "user_id", F.lit(60).cast("bigint").alias("duration_s"), F.lit(1).alias("max_times"))
+    text = _plan(stk.failure_streaks(fan, pat.is_failure()))
+    assert re.search(r"hashpartitioning\(rule_id#\d+, group_key#\d+, _bucket#\d+L?", text)
