@@ -46,7 +46,8 @@ def test_hot_keys_are_split_by_time_bucket(spark):
         F.lit("10.0.0.1").alias("ip"),
     )
     text = _plan(pat.login_failure_matches(rows, 3, 30))
-    assert re.search(r"windowspecdefinition\(user_id#\d+L?, _bucket#\d+L?", text)
+    # The constant user id is folded away; what matters is the time bucket in the window's partitioning.
+    assert re.search(r"windowspecdefinition\([^)]*_bucket#", text) and re.search(r"hashpartitioning\([^)]*_bucket#", text)
     m = pat.consecutive_matches(rows, "user_id", pat.is_failure(), 3, 30, tiebreak=["offset", "kpart"])
     buckets = rows.select((F.floor(F.unix_seconds("ts") / 600)).alias("b")).distinct().count()
     assert buckets >= 50
@@ -55,4 +56,4 @@ def test_hot_keys_are_split_by_time_bucket(spark):
     fan = rows.select(F.lit(1).alias("rule_id"), F.lit("{}").alias("group_key"), "ts", "offset", "kpart", "outcome",
                       "user_id", F.lit(60).cast("bigint").alias("duration_s"), F.lit(1).alias("max_times"))
     text = _plan(stk.failure_streaks(fan, pat.is_failure()))
-    assert re.search(r"hashpartitioning\(rule_id#\d+, group_key#\d+, _bucket#\d+L?", text)
+    assert re.search(r"hashpartitioning\([^)]*_bucket#", text)
