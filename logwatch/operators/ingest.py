@@ -59,7 +59,16 @@ def _finish(staged: DataFrame, typed: list[Column], reason: Column) -> DataFrame
     generator, so it never re-evaluates the parse.
     """
     out = F.inline(F.array(F.struct(*typed, reason.alias("reject_reason"))))
-    return staged.select("kpart", "offset", "record_ts", "value", out)
+    return staged.select(*_base(staged), out)
+
+
+_MESSAGE = ["kpart", "offset", "record_ts", "value"]
+
+
+def _base(msgs: DataFrame) -> list[str]:
+    """Message columns, then any extra input columns, which are carried through."""
+    extra = [c for c in msgs.columns if c not in (*_MESSAGE, "record_key") and not c.startswith("_")]
+    return [*_MESSAGE, *extra]
 
 
 def parse_requests(msgs: DataFrame, keep_colons: bool = False) -> DataFrame:
@@ -73,7 +82,7 @@ def parse_requests(msgs: DataFrame, keep_colons: bool = False) -> DataFrame:
     ``time`` (not a 64-bit integer), ``value`` (a field without a value),
     ``user`` (user id not a 32-bit integer).
     """
-    base = ["kpart", "offset", "record_ts", "value"]
+    base = _base(msgs)
     split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
     pick = (lambda c: after_first(c)) if keep_colons else (lambda c: F.get(_fields(c, ":"), 1))
     tokens = split.select(
@@ -108,7 +117,7 @@ def parse_logins(msgs: DataFrame) -> DataFrame:
     ``time`` (field 1 not a 64-bit integer), ``value`` (field 4 or 5 without a
     second ``:`` token), ``user`` (user id not a 64-bit integer).
     """
-    base = ["kpart", "offset", "record_ts", "value"]
+    base = _base(msgs)
     split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
     tokens = split.select(
         *base,
@@ -140,7 +149,7 @@ def parse_rule_changes(msgs: DataFrame) -> DataFrame:
     must name only fields in ``RULE_KEY_FIELDS``; other actions are not
     checked.  Reasons: ``fields``, ``number``, ``field_name``.
     """
-    base = ["kpart", "offset", "record_ts", "value"]
+    base = _base(msgs)
     split = msgs.select(*base, _fields(F.col("value"), ",").alias("_f"))
     tokens = split.select(
         *base,
