@@ -29,7 +29,7 @@ def is_int(expr: str) -> str:
 
 def ms_to_ts(expr: str) -> str:
     """Epoch milliseconds to a UTC timestamp."""
-    return f"make_timestamp(({expr}) * 1000)::TIMESTAMPTZ"
+    return f"timezone('UTC', make_timestamp(({expr}) * 1000))"
 
 
 def ts_ms(expr: str) -> str:
@@ -40,7 +40,7 @@ def ts_ms(expr: str) -> str:
 def floor_ts(expr: str, step_seconds: int) -> str:
     """Truncate a timestamp to a multiple of ``step_seconds`` since the epoch."""
     step = step_seconds * 1_000_000
-    return f"make_timestamp((floor(epoch_us({expr}) / {step}) * {step})::BIGINT)::TIMESTAMPTZ"
+    return f"timezone('UTC', make_timestamp((floor(epoch_us({expr}) / {step}) * {step})::BIGINT))"
 
 
 def _value(field: str, keep_colons: bool) -> str:
@@ -135,7 +135,7 @@ def window_sql(source: str, key: str, size_s: int, slide_s: int, extra_where: st
     size, slide = size_s * 1_000_000, slide_s * 1_000_000
     n = -(-size_s // slide_s)
     return f"""(
-  SELECT {key}, make_timestamp(ws)::TIMESTAMPTZ AS window_start, make_timestamp(ws + {size})::TIMESTAMPTZ AS window_end
+  SELECT {key}, timezone('UTC', make_timestamp(ws)) AS window_start, timezone('UTC', make_timestamp(ws + {size})) AS window_end
   FROM (
     SELECT {key}, epoch_us(ts) AS us, (floor(epoch_us(ts) / {slide}) * {slide})::BIGINT - i * {slide} AS ws
     FROM {source}, range(0, {n}) t(i) WHERE {extra_where}
