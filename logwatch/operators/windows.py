@@ -17,27 +17,33 @@ from pyspark.sql import functions as F
 HOT_LIST_SEP = "#-#"
 
 
+def _names(cols: str | list[str]) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
 def window_counts(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     size: str = "10 seconds",
     slide: str = "5 seconds",
     ts: str = "ts",
     count_name: str = "cnt",
 ) -> DataFrame:
-    """Rows per (window, ``key``): ``window_start, window_end, key, cnt``.
+    """Rows per (window, ``key``): ``window_start, window_end, *key, cnt``.
 
-    Each row is counted in every window that holds it (``size / slide`` of
-    them).  Windows without rows give nothing.
+    ``key`` is one column or several.  Each row is counted in every window
+    that holds it (``size / slide`` of them).  Windows without rows give
+    nothing.
     """
+    keys = _names(key)
     w = F.window(ts, size, slide) if size != slide else F.window(ts, size)
     return (
-        df.groupBy(w.alias("window"), F.col(key))
+        df.groupBy(w.alias("window"), *keys)
         .agg(F.count(F.lit(1)).alias(count_name))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            key,
+            *keys,
             count_name,
         )
     )
@@ -48,26 +54,26 @@ def top_k(
     key: str,
     k: int = 2,
     count_name: str = "cnt",
-    by: str = "window_end",
+    by: str | list[str] = "window_end",
 ) -> DataFrame:
-    """The ``k`` largest counts per ``by``, ties broken by ``key`` ascending.
+    """The ``k`` largest counts per ``by`` (one or more columns), ties broken by ``key`` ascending.
 
     Adds ``rank`` (1-based, int).  String keys compare by code point.
     """
-    w = Window.partitionBy(by).orderBy(F.col(count_name).desc(), F.col(key).asc())
+    w = Window.partitionBy(*_names(by)).orderBy(F.col(count_name).desc(), F.col(key).asc())
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).withColumn(
         "rank", F.col("rank").cast("int")
     )
 
 
-def hot_lists(ranked: DataFrame, key: str = "req_uri", by: str = "window_end", sep: str = HOT_LIST_SEP) -> DataFrame:
+def hot_lists(ranked: DataFrame, key: str = "req_uri", by: str | list[str] = "window_end", sep: str = HOT_LIST_SEP) -> DataFrame:
     """Collapse each window's ranking to one string: keys in rank order, each followed by ``sep``.
 
     ``ranked`` holds at most ``k`` rows per window, so the collected list is
     bounded; the grouping reuses the ranking's partitioning on ``by``.
     """
     entries = F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col(key).alias("item"))))
-    return ranked.groupBy(by).agg(
+    return ranked.groupBy(*_names(by)).agg(
         F.array_join(F.transform(entries, lambda e: F.concat(e["item"], F.lit(sep))), "").alias("hot_list")
     )
 

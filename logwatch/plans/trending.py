@@ -19,6 +19,7 @@ from logwatch.plans.sqlparts import (
     floor_ts,
     hot_list_sql,
     ranked_sql,
+    window_sql,
 )
 from logwatch.sources.store import KeyValueTable, run_dir, write_table
 from logwatch.sources.topics import LOGIN_TOPIC, REQUEST_TOPIC, read_topic
@@ -112,6 +113,19 @@ def top_failing_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.ranked_counts(counts, "ip", HOT_K, "failures")
 
 
+def hot_pages_per_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-pages ranking of every event type separately: ``window_end, event, hot_list``.
+
+    Shows which pages are viewed, clicked or logged into most, where the
+    overall list mixes them.  Windows and ranking are those of the hot-pages
+    job, with the event type as a second grouping key.
+    """
+    reqs = accepted_requests(spark, data_dir, ["ts", "event", "req_uri"])
+    counts = win.window_counts(reqs, ["event", "req_uri"], HOT_SIZE, HOT_SLIDE)
+    ranked = win.top_k(counts, "req_uri", HOT_K, by=["window_end", "event"])
+    return win.hot_lists(ranked, "req_uri", by=["window_end", "event"])
+
+
 def hot_pages_approx(spark: SparkSession, data_dir: str, capacity: int = hh.DEFAULT_CAPACITY) -> DataFrame:
     """Top two URIs per 10 s window sliding by 5 s from bounded-memory counts.
 
@@ -160,3 +174,11 @@ TOP_FAILING_IPS_PER_WINDOW_SQL = (
     f"WITH {LOGIN_PARSE_SQL} "
     f"{ranked_sql(counts_sql('logins_ok', 'ip', 10, 5, 'failures', extra_where="outcome = 'fail'"), 'ip', 2, 'failures')}"
 )
+
+HOT_PAGES_PER_EVENT_TYPE_SQL = f"""WITH {REQUEST_PARSE_SQL},
+w AS {window_sql("requests_ok", "event, req_uri", 10, 5)},
+c AS (SELECT window_end, event, req_uri, count(*) AS cnt FROM w GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end, event ORDER BY cnt DESC, req_uri ASC NULLS FIRST) AS rank FROM c
+)
+SELECT window_end, event, string_agg(req_uri || '#-#', '' ORDER BY rank) AS hot_list FROM r WHERE rank <= 2 GROUP BY ALL"""
