@@ -104,6 +104,8 @@ def _around_hits(length: int):
                 starts, ends, _ = _word_bounds(data, offsets)
                 words = _word_hashes(data, starts, ends)
                 windows = len(words) - length + 1
+                if windows < 1:
+                    continue
                 at = hits.values.to_numpy(zero_copy_only=False).astype(np.int64)
                 edges = np.zeros(windows + 1, np.int32)
                 np.add.at(edges, np.clip(at + BLOCK_WORDS - length, 0, windows), 1)

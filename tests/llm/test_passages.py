@@ -29,6 +29,7 @@ def test_matches_direct_comparison(corpus):
     shared = [make(n) for n in (49, 50, 51, 70, 300)]
     texts = [" ".join(make(rng.randrange(120)) + rng.choice(shared) + make(rng.randrange(120))) for _ in range(70)]
     texts += [texts[3], None, "", " \n", "same " * 130, "same " * 60, "a b " * 200, " ".join(make(40)), "über\x0b" * 55, "über " * 56, " nbsp\xa0x" * 60]
+    texts += [" ".join(shared[4][:n]) for n in (45, 47, 49, 50)]
     base = make(900)
     for _ in range(6):
         copy = list(base)
