@@ -17,8 +17,10 @@ TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # An optional sign and decimal digits, nothing else.
 _INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
-# Largest |milliseconds| whose microseconds still fit a 64-bit timestamp.
-MAX_EPOCH_MS = 9_223_372_036_854_775
+# Largest |milliseconds| accepted as a time.  A 64-bit timestamp would hold
+# about 30 years more on both sides; they are left for windows, spans and
+# deadlines around an event.
+MAX_EPOCH_MS = 9_222_372_036_854_775
 
 
 def jvm_trim(c: Column) -> Column:
@@ -66,5 +68,5 @@ def is_int(c: Column) -> Column:
 
 
 def epoch_ms_in_range(ms: Column) -> Column:
-    """True when epoch milliseconds can be held by a Spark timestamp."""
-    return F.abs(ms) <= F.lit(MAX_EPOCH_MS)
+    """True when epoch milliseconds can be held by a Spark timestamp, with room around them."""
+    return ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS)

@@ -1,82 +1,31 @@
-"""Approximate top-k per group from bounded-memory counts (Misra-Gries summaries).
+"""Approximate top-k per group from bounded-memory counts.
 
-Each task folds its rows into a summary holding at most ``capacity`` counters
-per group: when a group has more, every counter is lowered by the
-``capacity + 1``-th largest and only the largest ``capacity`` are kept.
-Spark then adds the task summaries per (group, item) with a partial
-aggregate and applies the same reduction per group.  Summaries merged this
-way undercount an item by at most ``N / (capacity + 1)``, where ``N`` is the
-group's row count, and never overcount it; so with ``capacity = 2000`` every
-reported count is within ``0.0005 N`` of the exact one.
-
-The pandas code only counts one task's rows; partitioning, shuffling and the
-final merge are Spark's.
+Spark's ``approx_top_k`` keeps a frequent-items sketch per group: combined
+before the shuffle, merged after it, and never larger than its number of
+tracked items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_CAPACITY = 2000
-
-
-def _shrink(summary: pd.DataFrame, group: str, key: str, capacity: int) -> pd.DataFrame:
-    summary = summary.sort_values([group, "cnt", key], ascending=[True, False, True], kind="mergesort")
-    pos = summary.groupby(group, sort=False).cumcount()
-    over = summary[pos == capacity][[group, "cnt"]].rename(columns={"cnt": "cut"})
-    kept = summary[pos < capacity]
-    if over.empty:
-        return kept
-    kept = kept.merge(over, on=group, how="left")
-    kept["cnt"] = kept["cnt"] - kept["cut"].fillna(0).astype("int64")
-    return kept.drop(columns="cut")
-
-
-def _summaries(group: str, key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
-        for pdf in batches:
-            counts = pdf.groupby([group, key], sort=False, dropna=False).size().rename("cnt").reset_index()
-            if summary is not None:
-                counts = pd.concat([summary, counts]).groupby([group, key], sort=False, dropna=False, as_index=False)["cnt"].sum()
-            summary = _shrink(counts, group, key, capacity)
-        if summary is not None:
-            yield summary[[group, key, "cnt"]]
 
-    return run
+#: Items a group's sketch tracks at most; a count is off by about 3.5 / this of the group's rows, or less.
+DEFAULT_CAPACITY = 10_000
 
 
-def approx_top_k(
-    rows: DataFrame,
-    group: str,
-    key: str,
-    k: int = 2,
-    capacity: int = DEFAULT_CAPACITY,
-) -> DataFrame:
+def approx_top_k(rows: DataFrame, group: str, key: str, k: int = 2, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """``group, rank, key, cnt`` for the ``k`` largest estimated counts per group.
 
     Ranks follow the estimated count descending, ties by ``key`` ascending.
     """
     if capacity < k:
         raise ValueError("capacity must be at least k")
-    fields = [rows.schema[group], rows.schema[key], T.StructField("cnt", T.LongType())]
-    local = rows.select(group, key).mapInPandas(_summaries(group, key, capacity), T.StructType(fields))
-    merged = local.groupBy(group, key).agg(F.sum("cnt").alias("cnt"))
-    w = Window.partitionBy(group).orderBy(F.col("cnt").desc(), F.col(key).asc())
-    ranked = merged.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= capacity + 1)
-    cut = ranked.filter(F.col("rank") == capacity + 1).select(group, F.col("cnt").alias("cut"))
-    top = ranked.filter(F.col("rank") <= k).join(cut, group, "left")
-    return top.select(
-        group,
-        F.col("rank").cast("int").alias("rank"),
-        key,
-        (F.col("cnt") - F.coalesce(F.col("cut"), F.lit(0))).alias("cnt"),
-    )
+    asked = min(capacity, k + 100)  # some more, so that ties for the last place go by key
+    found = rows.groupBy(group).agg(F.call_function("approx_top_k", F.col(f"`{key}`"), F.lit(asked), F.lit(capacity)).alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("item"))))
+    placed = found.select(group, F.posexplode(F.slice(ranked, 1, k)))
+    return placed.select(group, (F.col("pos") + 1).alias("rank"), F.col("col.item").alias(key), (-F.col("col.less")).alias("cnt"))
 
 
 def sliding_window_ends(ts: str, size_seconds: int, slide_seconds: int) -> Column:

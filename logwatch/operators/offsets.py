@@ -42,7 +42,7 @@ def consumer_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
     ``messages`` must hold each ``(topic, kpart, offset)`` once.
     """
     pos = positions.select("topic", "kpart", "next_offset")
-    joined = messages.select("topic", "kpart", "offset", "record_ts").join(pos, ["topic", "kpart"])
+    joined = messages.select("topic", "kpart", "offset", "record_ts").join(F.broadcast(pos), ["topic", "kpart"])  # one row per partition
     unread = F.col("offset") >= F.col("next_offset")
     agg = joined.groupBy("topic", "kpart").agg(
         F.max("offset").alias("last_offset"),
@@ -77,4 +77,4 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's resume position."""
     pos = positions.select("kpart", "next_offset")
-    return messages.join(pos, "kpart").filter(F.col("offset") >= F.col("next_offset")).drop("next_offset")
+    return messages.join(F.broadcast(pos), "kpart").filter(F.col("offset") >= F.col("next_offset")).drop("next_offset")

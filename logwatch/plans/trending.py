@@ -129,8 +129,8 @@ def hot_pages_per_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_pages_approx(spark: SparkSession, data_dir: str, capacity: int = hh.DEFAULT_CAPACITY) -> DataFrame:
     """Top two URIs per 10 s window sliding by 5 s from bounded-memory counts.
 
-    Counts are Misra-Gries estimates: never above the exact count and at most
-    ``N / (capacity + 1)`` below it, ``N`` being the window's request count.
+    ``capacity`` bounds the URIs tracked per window; counts are exact while a
+    window has fewer, and else off by a small part of its requests.
     """
     reqs = accepted_requests(spark, data_dir, ["ts", "req_uri"])
     rows = reqs.select(F.explode(hh.sliding_window_ends("ts", 10, 5)).alias("window_end"), "req_uri")

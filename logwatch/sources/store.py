@@ -9,7 +9,6 @@ earlier run is ever overwritten or removed.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +22,13 @@ class NoCheckpointDir(RuntimeError):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    A cluster session must name one.  Only a local-mode session without the
-    setting gets a fresh folder of its own, recorded in the session.
+    Raises :class:`NoCheckpointDir` if neither is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
         if root:
             root = os.path.dirname(root.rstrip("/"))
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session may keep its outputs on local disk.
-        root = tempfile.mkdtemp(prefix="logwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise NoCheckpointDir("set spark.checkpoint.dir to a folder shared by all executors")
     return root
