@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.llm.tables import documents, id_and_text
+from logwatch.llm.tables import documents, id_and_text, stored
 
 #: Words of a window.  A question of ``2 * WINDOW - 1`` words or more always holds one whole block of a document that quotes it.
 WINDOW = 5
@@ -75,6 +75,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
         windows = F.broadcast(windows)
     blocks = _words(texts, "doc_id").select("doc_id", F.inline(_window_hashes(F.col("template"), WINDOW)))
     lined_up = blocks.join(windows, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    lined_up = stored(lined_up, "templates")  # read twice below; few rows
 
     named = items.select("item_id", F.col("template").alias("item_template"), F.col("raw").alias("item_raw"))
     pairs = lined_up.join(_words(texts.join(lined_up.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id"), "doc_id").join(named, "item_id")
