@@ -193,15 +193,15 @@ def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """
     texts = id_and_text(docs)
     hits = block_hits(texts, length)
-    # The joins below need the texts dealt by id each time; written as one plan, Spark shuffles them once.
     runs = texts.join(hits.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "hits")
-    runs = runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long")
-    equal = runs.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one"))
+    runs = stored(runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long"), "passages")
+    equal = stored(runs.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one")), "passages")
     several = equal.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     wanted = equal.join(several, "anchor").select("anchor", "digest", F.col("one.doc_id").alias("first_doc"), "one.start", "one.windows")
     wanted = wanted.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "first_doc")).alias("runs"))
     windows = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("text", "runs")
     windows = windows.mapInArrow(_single_windows(length), "one long, two long, anchor long, digest long, at long, first_doc long")
+    windows = stored(windows, "passages")
     firsts = windows.groupBy("one", "two").agg(F.min("first_doc").alias("first"))
     # For each run of windows, the smallest document that holds each one; a lone run is the same throughout.
     mixed_runs = windows.join(firsts, ["one", "two"]).groupBy("anchor", "digest").agg(F.collect_set(F.struct("at", "first")).alias("firsts"))
