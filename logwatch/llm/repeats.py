@@ -55,7 +55,8 @@ def _stretches_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
     rolling = RollingHash(data.astype(np.uint64) + np.uint64(1))
-    anchors = window_minima(rolling.windows(short), length - short + 1)
+    hashes = rolling.windows(short)
+    anchors = window_minima(hashes, length - short + 1)
     whole = np.ones(len(anchors) + 1, bool)  # windows that cross the end of a text do not count
     step = np.zeros(len(anchors) + 2, np.int32)
     ends = offsets[1:]
@@ -63,7 +64,8 @@ def _stretches_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     np.add.at(step, np.clip(ends, 0, len(anchors)), -1)
     whole = np.cumsum(step[: len(anchors)]) == 0
     new = whole.copy()
-    new[1:] &= ~whole[:-1] | (anchors[1:] != anchors[:-1])
+    # A window that starts with its anchor ends the stretch, so equal windows never share one.
+    new[1:] &= ~whole[:-1] | (anchors[1:] != anchors[:-1]) | (hashes[: len(anchors) - 1] == anchors[:-1])
     starts = np.flatnonzero(new)
     last = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True))
     # In periodic text an anchor may hold for very long: cut such runs.

@@ -33,6 +33,7 @@ def made_rows():
     texts = [make(rng.randrange(0, 300)) + rng.choice(shared) + make(rng.randrange(0, 300)) for _ in range(60)]
     texts += [texts[0], None, "", "ab" * 400, "a" * 1000, "abcab" * 90 + "x", make(5000)]
     near = list(texts[-1])
+    texts += [make(90) + (make(period) * 9)[: 200 + period] + make(50) for period in (7, 31, 90)]
     near[1000] = near[1150] = near[3000] = "Z"
     return list(enumerate(texts)) + [(900, "".join(near)), (7, "same id, other text"), (901, "\x00" * 450)]
 
