@@ -1,7 +1,8 @@
-"""Token ids of whole texts from a public tokenizer file, with a cache of words."""
+"""Token ids of whole texts from a public tokenizer file."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -13,32 +14,78 @@ import numpy as np
 CACHE_WORDS = 600_000
 CACHE_CHARACTERS = 8_000_000
 
-#: White space in the sense of the tokenizers' patterns.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: A space between white space: there, cutting at each space would cut a run of white space.
-_WIDE_GAP = re.compile(f"[{_SPACE}] [{_SPACE}]|[{_SPACE}] \\Z")
-_INNER_SPACE = re.compile(f".[{_SPACE}]", re.DOTALL)
+#: Where byte-level files without a pattern of their own cut a text.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 
 
-class Encoder:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
+def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
+    from tokenizers import Tokenizer
 
-    The tokenizer's own pattern never joins characters across the start of a
-    space-led word, so a text's ids are those of its words in a row.  Each
-    distinct word is encoded by the tokenizer once and then looked up.
-    Texts that hold a special token are encoded whole, since there the
-    pattern sees the text in parts.
+    return Tokenizer.from_file(path)
+
+
+def _whole(tokenizer, texts: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _byte_level_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The byte strings of a byte-level vocabulary, which writes each byte as one printable character."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)).difference(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
+
+
+class ByteEncoder:
+    """Encodes with a byte-level vocabulary as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
+
+    ``tiktoken`` merges the same pairs in the same order several times faster.
+    A run of white space too long for its pattern is left to ``tokenizers``.
     """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, spec: dict):
+        import tiktoken
+
+        self.tokenizer = _tokenizer(path)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = _byte_level_ranks({t: i for t, i in spec["model"]["vocab"].items() if t not in special})
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    @staticmethod
+    def reads(spec: dict) -> bool:
+        """Whether a tokenizer file is plain enough: byte-level pairs and no other step."""
+        model, cut = spec["model"], spec["pre_tokenizer"] or {}
+        plain = not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
+        extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        by_bytes = cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+        return plain and by_bytes and not spec["normalizer"] and model["type"] == "BPE" and not any(model[e] for e in extras)
+
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_whole(self.tokenizer, [text])[0], np.uint32)
 
-        self.tokenizer = Tokenizer.from_file(path)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit arrays."""
+        return [self._ids(t) for t in texts]
+
+
+class WordEncoder:
+    """Encodes with a tokenizer that drops white space, as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
+
+    A text's ids are then those of its words in a row.  Each distinct word is
+    encoded by the tokenizer once and then looked up.  Texts that hold a
+    special token are encoded whole, since there the pattern sees the text in
+    parts.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # A tokenizer that drops white space has the same ids for a word with or without its space.
+        # Otherwise a word's ids depend on the white space around it, and all texts are encoded whole.
         self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self._clear()
 
@@ -65,51 +112,21 @@ class Encoder:
         self.used += total
         self.index.update(zip(words, range(at, at + len(words))))
 
-    def _whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, missing: list[str]) -> None:
-        """Add words that are not cached; one that spans white space is put together from its parts."""
-        if self.drops_space:
-            self._add(missing, self._whole(missing))
-            return
-        spanning = [w for w in missing if _INNER_SPACE.search(w)]
-        plain = set(missing).difference(spanning)
-        parts = [_PARTS.findall(w) for w in spanning]
-        plain.update(p for ps in parts for p in ps if p not in self.index)
-        plain = sorted(plain)
-        self._add(plain, self._whole(plain))
-        left = [(w, ps) for w, ps in zip(spanning, parts) if w not in self.index]
-        found = []
-        for _, ps in left:
-            at = [self.index[p] for p in ps]
-            found.append(np.concatenate([self.ids[self.first[i] : self.first[i] + self.length[i]] for i in at]))
-        self._add([w for w, _ in left], found)
-
-    def _words(self, text: str) -> list[str]:
-        if self.drops_space:
-            return text.split()
-        if _WIDE_GAP.search(text):
-            return _PARTS.findall(text)
-        head, *rest = text.split(" ")
-        words = [" " + w for w in rest]
-        return [head, *words] if head else words
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit arrays."""
         out: list[np.ndarray | None] = [None] * len(texts)
         plain, words, counts = [], [], []
         for i, t in enumerate(texts):
-            if any(s in t for s in self.special) or (self.drops_space and _CONTROL_SPACE.search(t)):
-                out[i] = np.array(self._whole([t])[0], np.uint32)
+            if not self.drops_space or any(s in t for s in self.special) or _CONTROL_SPACE.search(t):
+                out[i] = np.array(_whole(self.tokenizer, [t])[0], np.uint32)
             else:
                 plain.append(i)
-                own = self._words(t)
+                own = t.split()
                 words += own
                 counts.append(len(own))
         missing = [w for w in dict.fromkeys(words) if w not in self.index]
         if missing:
-            self._learn(missing)
+            self._add(missing, _whole(self.tokenizer, missing))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.length[at]
         ends = np.cumsum(lengths)
@@ -125,9 +142,11 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str) -> ByteEncoder | WordEncoder:
     """The encoder of a tokenizer file, shared by all tasks of a worker process."""
-    return Encoder(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return ByteEncoder(path, spec) if ByteEncoder.reads(spec) else WordEncoder(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from logwatch.llm import packing
-from logwatch.llm.tokens import Encoder, tokenizer_file
+from logwatch.llm.tokens import ByteEncoder, encoder, tokenizer_file
 
 FILE = "byte_bpe_50k.json"
 
@@ -57,11 +57,24 @@ def test_empty_table(corpus):
     assert packing.pack(corpus([]), tokenizer_file(FILE)).count() == 0
 
 
-def test_cached_encoder_equals_tokenizer():
+def odd_texts():
     rng = random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "a", "B", "'s", "'", "1", "é", "é", ".", "\x1c", "\xa0", "　", "<|endoftext|>", "漢", "İ", "Σ", "\x00"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(5000)]
+    parts = [" ", "  ", "\n", "\t", "a", "B", "'s", "'", "1", "é", "e\u0301", ".", "\x1c", "\xa0", "\u3000", "<|endoftext|>", "漢", "İ", "Σ", "\x00"]
+    return ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(5000)] + ["", " " * 1_500_000 + "a", "ab" * 50_000]
+
+
+def test_encoders_equal_the_tokenizer():
+    texts = odd_texts()
     for name in (FILE, "word_bpe_49k.json"):
-        encoder = Encoder(tokenizer_file(name))
-        want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        assert [ids.tolist() for ids in encoder.encode(texts)] == want
+        own = encoder(tokenizer_file(name))
+        assert isinstance(own, ByteEncoder) == (name == FILE)
+        want = [e.ids for e in own.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [ids.tolist() for ids in own.encode(texts)] == want
+
+
+def test_every_character_is_cut_alike():
+    own = encoder(tokenizer_file(FILE))
+    characters = [chr(c) for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}! " for c in characters[a : a + 1000]) for a in range(0, len(characters), 1000)]
+    want = [e.ids for e in own.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in own.encode(texts)] == want
