@@ -10,11 +10,20 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Sends ``key, value, expires_at`` rows to a store outside Spark.
+Publish = Callable[[DataFrame], None]
+
+#: Commands sent to a server at once.
+COMMANDS = 1000
+
+
 class NoCheckpointDir(RuntimeError):
     """Raised when a job must write but the session names no shared folder."""
 
@@ -75,8 +84,12 @@ class KeyValueTable:
         self.spark = spark
         self.path = path
 
-    def upsert(self, rows: DataFrame, batch: str, version: Column | str = "expires_at") -> None:
-        """Add ``rows`` (``key, value, expires_at``) as batch ``batch``."""
+    def upsert(self, rows: DataFrame, batch: str, version: Column | str = "expires_at", publish: Publish | None = None) -> None:
+        """Add ``rows`` (``key, value, expires_at``) as batch ``batch``.
+
+        ``publish`` then gets the table's current rows of these keys, so a
+        late older version cannot overwrite a newer one elsewhere either.
+        """
         version = F.col(version) if isinstance(version, str) else version
         out = rows.select(
             "key",
@@ -84,7 +97,10 @@ class KeyValueTable:
             F.col("expires_at").cast("timestamp").alias("expires_at"),
             F.unix_micros(version.cast("timestamp")).alias("version"),
         )
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch}"))
+        path = os.path.join(self.path, f"batch={batch}")
+        out.write.mode("overwrite").parquet(path)
+        if publish:
+            publish(self.read().join(self.spark.read.parquet(path).select("key"), "key", "left_semi"))
 
     def exists(self) -> bool:
         return any(n.startswith("batch=") for n in list_names(self.spark, self.path))
@@ -102,28 +118,36 @@ class KeyValueTable:
         return cur.filter(F.col("expires_at").isNull() | (F.col("expires_at") > t))
 
 
-def publish_redis(rows: DataFrame, host: str, port: int = 6379) -> None:
-    """Write ``key, value, expires_at`` rows to a Redis server, one pipeline per partition.
+def set_keys(client, rows: Iterable) -> None:
+    """Set ``key, value, expires_at`` rows through a Redis client, some commands at a time.
 
     A row with an expiry is set with an absolute expiry time, so a replay
     writes the same state; a row without one is set without expiry.
     """
+    for part in batched(rows, COMMANDS):
+        pipe = client.pipeline(transaction=False)
+        for r in part:
+            expiry = {} if r["expires_at"] is None else {"pxat": int(r["expires_at"].timestamp() * 1000)}
+            pipe.set(r["key"], r["value"], **expiry)
+        pipe.execute()
+
+
+def publish_redis(rows: DataFrame, host: str, port: int = 6379) -> None:
+    """Write ``key, value, expires_at`` rows to a Redis server; each partition has its own connection."""
 
     def write(part):
         import redis  # imported on executors only when this sink is used
 
-        client = redis.Redis(host=host, port=port)
-        pipe = client.pipeline(transaction=False)
-        for r in part:
-            if r["expires_at"] is None:
-                pipe.set(r["key"], r["value"])
-            else:
-                pipe.set(r["key"], r["value"], pxat=int(r["expires_at"].timestamp() * 1000))
-        pipe.execute()
+        set_keys(redis.Redis(host=host, port=port), part)
 
     rows.select("key", "value", "expires_at").foreachPartition(write)
 
 
+def publish_console(rows: DataFrame) -> None:
+    """Print ``key, value, expires_at`` rows, for watching a job by eye."""
+    rows.show(truncate=False)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -148,3 +172,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` unless it exists."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)

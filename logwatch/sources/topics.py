@@ -107,16 +107,26 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, **options: s
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Plain text files of log lines as topic messages.
 
-    Text has no partition or offset: ``kpart`` is 0, ``offset`` a line id
-    that is unique within the read, and ``record_ts`` null.  The parsers and
-    jobs then run unchanged; with no offsets, equal lines stay distinct
-    messages.
+    Text has no partition or offset: together, ``kpart`` and ``offset`` are a
+    line id that is unique within the read, and ``record_ts`` is null.  The
+    parsers and jobs then run unchanged; equal lines stay distinct messages.
+
+    With ``streaming``, ``path`` is a folder where finished files arrive.  A
+    line's id is then its file and its place there, the same after a restart.
+    Each file is read whole, so it must fit a task's memory.
     """
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.text(path)
+    if streaming:
+        stored = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+        files = stored.format("binaryFile").load(path).select(F.col("path").alias("file"), F.col("content").cast("string").alias("value"))
+        lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
+        lines = files.filter("value <> ''").select("file", F.posexplode(lines).alias("at", "value"))
+        kpart, offset = F.hash("file"), F.shiftleft(F.xxhash64("file"), 32) + F.col("at")
+    else:
+        lines = spark.read.text(path)
+        kpart, offset = F.lit(0), F.monotonically_increasing_id()
     return lines.select(
-        F.lit(0).alias("kpart"),
-        F.monotonically_increasing_id().alias("offset"),
+        kpart.alias("kpart"),
+        offset.alias("offset"),
         F.lit(None).cast("timestamp").alias("record_ts"),
         F.lit(None).cast("string").alias("record_key"),
         F.col("value"),
