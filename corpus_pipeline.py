@@ -31,6 +31,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of those that share both ``doc_id`` and text; all others as they are."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "pipeline_repeated_ids")
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, same, "left_anti").unionByName(once)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity network does not reject."""
     scores = toxicity_scores(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -38,8 +48,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).filter("doc_id <> component_id"))
+    """The document with the smallest id of each group of near duplicates, without copies of its row.
+
+    A copy left here would count as a repeat of the document's whole text,
+    and both would lose it.
+    """
+    return _without(_one_row_each(docs), near_duplicate_groups(docs).filter("doc_id <> component_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
