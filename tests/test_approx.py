@@ -40,6 +40,16 @@ def test_approx_top_k_is_exact_when_capacity_suffices(spark):
     assert got == {("g", 1, "a", 3), ("g", 2, "b", 2), ("h", 1, "z", 3), ("h", 2, "x", 1)}
 
 
+def test_approx_top_k_ranks_groups_without_frequent_items(spark):
+    """More different items than the sketch tracks: none frequent, and a single frequent one."""
+    seen_once = spark.range(500).selectExpr("'once' g", "format_string('u%03d', id) u")
+    one_hot = spark.range(900).selectExpr("'hot' g", "if(id < 400, 'top', format_string('u%03d', id - 400)) u")
+    alone = spark.range(3).selectExpr("'alone' g", "'a' u")
+    got = {(r.g, r.rank, r.u, r.cnt) for r in hh.approx_top_k(seen_once.union(one_hot).union(alone), "g", "u", 2, capacity=16).collect()}
+    assert {r for r in got if r[0] != "hot"} == {("once", 1, "u000", 1), ("once", 2, "u001", 1), ("alone", 1, "a", 3)}
+    assert sorted(r[1:3] for r in got if r[0] == "hot") == [(1, "top"), (2, "u000")]
+
+
 def test_arrival_quantiles_rank_bounds(spark, small_dir):
     approx = audit.arrival_delay_quantiles_approx(spark, small_dir).collect()
     rows = audit.accepted_times(spark, small_dir).select(
