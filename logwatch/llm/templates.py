@@ -4,8 +4,8 @@ Texts are brought into template form: every number, name and unit becomes a
 typed placeholder.  Blocks of template words from the documents are
 hash-joined with all windows of the benchmark's templates.  A hit fixes how
 question and document line up; the two are then compared word by word, and
-the values in the placeholders must map one to one, as they do when a
-question was re-parameterised.  Everything is a built-in SQL expression.
+each value of the question must stand for one value in the document, as it
+does when a question was re-parameterised.  Everything is a built-in SQL expression.
 """
 
 from __future__ import annotations
@@ -96,8 +96,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
     compared = pairs.select("doc_id", "item_id", "shift", F.size("item_template").alias("words"), opposite.alias("same"))
     slots = F.transform(F.filter("same", lambda x: x["word"].isin(NUMBER, NAME, UNIT)), lambda x: F.struct(x["word"], x["theirs"], x["ours"]))
     values = compared.withColumn("slots", F.array_distinct(slots))
-    one_to_one = (F.size(F.array_distinct(F.col("slots.theirs"))) == F.size("slots")) & (F.size(F.array_distinct(F.col("slots.ours"))) == F.size("slots"))
-    found = values.filter(one_to_one).select("doc_id", "item_id", F.greatest("shift", F.lit(0)).cast("long").alias("first_word"), (F.size("same") / F.col("words")).alias("score"))
+    consistent = F.size(F.array_distinct(F.col("slots.theirs"))) == F.size("slots")
+    found = values.filter(consistent).select("doc_id", "item_id", F.greatest("shift", F.lit(0)).cast("long").alias("first_word"), (F.size("same") / F.col("words")).alias("score"))
     best = found.filter(F.col("score") >= min_cover).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("first_word"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.score")
 

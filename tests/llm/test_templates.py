@@ -31,6 +31,11 @@ def test_finds_reparameterised_questions(corpus, spark):
     assert leaks(corpus, spark, texts) == {(0, 0), (1, 0), (6, 0), (7, 0), (8, 0)}
 
 
+def test_different_values_may_become_equal(corpus, spark):
+    question = "If a basket holds 5 apples and 3 pears, how many pieces of fruit are in it?"
+    assert leaks(corpus, spark, [question.replace("5", "4").replace("3", "4")], [question]) == {(0, 0)}
+
+
 def test_odd_benchmarks(corpus, spark):
     assert leaks(corpus, spark, [QUESTION], ["", "too short", None]) == set()
     assert leaks(corpus, spark, [QUESTION], []) == set()
