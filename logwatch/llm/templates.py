@@ -1,8 +1,8 @@
 """Finds benchmark questions in documents, also with other numbers, names or units.
 
 Texts are brought into template form: every number, name and unit becomes a
-typed placeholder.  Blocks of template words from the documents are
-hash-joined with all windows of the benchmark's templates.  A hit fixes how
+typed placeholder.  All windows of template words from the documents are
+hash-joined with those of the benchmark's templates.  A hit fixes how
 question and document line up; the two are then compared word by word, and
 each value of the question must stand for one value in the document, as it
 does when a question was re-parameterised.  Everything is a built-in SQL expression.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logwatch.llm.tables import documents, id_and_text, stored
 
-#: Words of a window.  A question of ``2 * WINDOW - 1`` words or more always holds one whole block of a document that quotes it.
+#: Words of a window; so many in a row must be the same for a question to be compared.
 WINDOW = 5
 #: Part of a question's words that must stand in the document, in place.
 MIN_COVER = 0.8
@@ -47,9 +47,9 @@ def _words(df: DataFrame, key: str) -> DataFrame:
     return plain.select(key, F.split(_template(F.col("plain")), " ").alias("template"), F.split(F.lower("plain"), " ").alias("raw"))
 
 
-def _window_hashes(template: Column, step: int) -> Column:
-    """``(at, hash)`` of the windows that start at every ``step``-th word; those of placeholders only are left out."""
-    starts = F.sequence(F.lit(0), F.size(template) - WINDOW, F.lit(step))
+def _window_hashes(template: Column) -> Column:
+    """``(at, hash)`` of the windows that start at each word."""
+    starts = F.sequence(F.lit(0), F.size(template) - WINDOW)
     starts = F.when(F.size(template) >= WINDOW, starts).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(template, at + 1, WINDOW)).alias("hash")))
 
@@ -68,12 +68,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
     texts = id_and_text(docs)
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
     items = _words(items, "item_id").filter(F.size("template") >= 2 * WINDOW - 1)
-    windows = items.select("item_id", F.inline(_window_hashes(F.col("template"), 1))).withColumnRenamed("at", "item_at")
+    windows = items.select("item_id", F.inline(_window_hashes(F.col("template")))).withColumnRenamed("at", "item_at")
     fixed_words = F.xxhash64(F.array_repeat(F.lit(NUMBER), WINDOW)), F.xxhash64(F.array_repeat(F.lit(NAME), WINDOW))
     windows = windows.filter(~F.col("hash").isin(*fixed_words))
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    blocks = _words(texts, "doc_id").select("doc_id", F.inline(_window_hashes(F.col("template"), WINDOW)))
+    blocks = _words(texts, "doc_id").select("doc_id", F.inline(_window_hashes(F.col("template"))))
     lined_up = blocks.join(windows, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     lined_up = stored(lined_up, "templates")  # read twice below; few rows
 

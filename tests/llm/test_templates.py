@@ -36,6 +36,14 @@ def test_different_values_may_become_equal(corpus, spark):
     assert leaks(corpus, spark, [question.replace("5", "4").replace("3", "4")], [question]) == {(0, 0)}
 
 
+def test_changed_words_anywhere(corpus, spark):
+    """Whichever word the document's copy begins at, five equal words in a row are enough."""
+    words = "the old farmer sells eggs from his barn every day and keeps half of the money".split()
+    changed = " ".join("other" if i in (2, 8, 14) else w for i, w in enumerate(words))
+    texts = ["so " * n + changed for n in range(5)]
+    assert leaks(corpus, spark, texts, [" ".join(words)]) == {(n, 0) for n in range(5)}
+
+
 def test_odd_benchmarks(corpus, spark):
     assert leaks(corpus, spark, [QUESTION], ["", "too short", None]) == set()
     assert leaks(corpus, spark, [QUESTION], []) == set()
