@@ -1,16 +1,18 @@
 """Finds benchmark questions in documents, also with other numbers, names or units.
 
-Texts are brought into template form: every number, name and unit becomes a
-typed placeholder.  All windows of template words from the documents are
-hash-joined with those of the benchmark's templates.  A hit fixes how
-question and document line up; the two are then compared word by word, and
-each value of the question must stand for one value in the document, as it
-does when a question was re-parameterised.  Everything is a built-in SQL expression.
+Texts are brought into template form: every number, name and unit becomes one
+typed placeholder, however many words it has.  All windows of template words
+from the documents are hash-joined with those of the benchmark's templates.  A
+hit fixes how question and document line up; the two are then compared word by
+word.  Where words were inserted or left out, the parts of a question line up
+at neighbouring shifts, which are taken together.  Each value of the question
+must stand for one value in the document, as it does when a question was
+re-parameterised.  Everything is a built-in SQL expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwatch.llm.tables import documents, id_and_text, stored
@@ -24,27 +26,34 @@ BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, NAME, UNIT = "0", "\x01", "\x02"
 _UNITS = "mm|cm|m|km|inch|inches|feet|miles|mg|g|kg|pounds|ml|l|liters|litres|seconds|minutes|hours|days|weeks|months|years|dollars|euros|cents|percent|degrees|km h|mph"
-#: A capitalised word inside a sentence: after a word or a comma.
-_NAME = r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})"
+_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?!\p{N})"
+#: A run of capitalised words inside a sentence: after a word or a comma.
+_NAMES = rf"(?<=[\p{{L}}\p{{N}},;] ){_CAPITALISED}(?:[ -]{_CAPITALISED})*+"
+#: Digits with their separators and decimals; a unit may follow at once.
+_NUMBERS = r"(?<![\p{L}\p{M}\p{N}])\p{N}++(?:[.,'  ]\p{N}++)*+"
 
 
-def _plain(text: Column) -> Column:
-    """Words joined by single spaces, without punctuation; names carry a mark in front."""
-    marked = F.regexp_replace(text, _NAME, NAME)
-    return F.trim(F.regexp_replace(marked, r"[^\p{L}\p{M}\p{N}\x01]+", " "))
+def _marked(text: Column, name: str, number: str) -> Column:
+    """The text with each name and number replaced; ``$0`` stands for what was there."""
+    free = F.replace(text, F.lit(NAME), F.lit(" "))
+    return F.regexp_replace(F.regexp_replace(free, _NAMES, name), _NUMBERS, number)
 
 
-def _template(plain: Column) -> Column:
-    """The same words in lower case with typed placeholders, one for one."""
-    named = F.regexp_replace(plain, r"\x01[^ ]*", NAME)
-    numbered = F.regexp_replace(named, r"(?<![^ ])\p{N}+(?![^ ])", NUMBER)
-    return F.regexp_replace(F.lower(numbered), rf"(?<=(^| )0 )({_UNITS})(?= |$)", UNIT)
+def _template(text: Column) -> Column:
+    """Array of the words in lower case, without punctuation, with typed placeholders."""
+    marked = _marked(text, f" {NAME} ", f" {NUMBER} ")
+    plain = F.lower(F.trim(F.regexp_replace(marked, r"[^\p{L}\p{M}\p{N}\x01]+", " ")))
+    return F.split(F.regexp_replace(plain, rf"(?<=(^| )0 )({_UNITS})(?= |$)", UNIT), " ")
 
 
-def _words(df: DataFrame, key: str) -> DataFrame:
-    """``key, template, raw``: aligned arrays of template words and of the words as written."""
-    plain = df.select(key, _plain(F.col("text")).alias("plain"))
-    return plain.select(key, F.split(_template(F.col("plain")), " ").alias("template"), F.split(F.lower("plain"), " ").alias("raw"))
+def _values(text: Column) -> Column:
+    """What stands at each place of the template: a word, or a whole name or number between marks."""
+    marked = _marked(text, f" {NAME}$0{NAME} ", f" {NAME}$0{NAME} ")
+    return F.regexp_extract_all(F.lower(marked), F.lit(r"\x01[^\x01]*\x01|[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def _is_value(word: Column) -> Column:
+    return word.isin(NUMBER, NAME, UNIT)
 
 
 def _window_hashes(template: Column) -> Column:
@@ -54,6 +63,18 @@ def _window_hashes(template: Column) -> Column:
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(template, at + 1, WINDOW)).alias("hash")))
 
 
+def _with_neighbours(lined_up: DataFrame) -> DataFrame:
+    """``doc_id, item_id, shift, near``: each shift alone, and with those at most half a question away.
+
+    ``near`` holds the shifts with the first and last window that hit there.
+    """
+    distance = F.col("shift") * 2.0 / F.col("words")
+    around = Window.partitionBy("doc_id", "item_id").orderBy(distance).rangeBetween(-1, 1)
+    this = F.struct("shift", "first", "last")
+    near = lined_up.select("doc_id", "item_id", "shift", F.array(this).alias("alone"), F.array_sort(F.collect_list(this).over(around)).alias("all"))
+    return near.select("doc_id", "item_id", "shift", F.explode(F.array_distinct(F.array("alone", "all"))).alias("near"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MIN_COVER) -> DataFrame:
     """``doc_id, item_id, first_word, score`` for each question found in a document.
 
@@ -67,38 +88,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
     """
     texts = id_and_text(docs)
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
-    items = _words(items, "item_id").filter(F.size("template") >= 2 * WINDOW - 1)
-    windows = items.select("item_id", F.inline(_window_hashes(F.col("template")))).withColumnRenamed("at", "item_at")
-    fixed_words = F.xxhash64(F.array_repeat(F.lit(NUMBER), WINDOW)), F.xxhash64(F.array_repeat(F.lit(NAME), WINDOW))
-    windows = windows.filter(~F.col("hash").isin(*fixed_words))
+    items = items.select("item_id", "text", _template(F.col("text")).alias("template")).filter(F.size("template") >= 2 * WINDOW - 1)
+    told = F.filter(_window_hashes(F.col("template")), lambda w: F.exists(F.slice("template", w["at"] + 1, WINDOW), lambda x: ~_is_value(x)))
+    windows = items.select("item_id", F.size("template").alias("words"), F.inline(told)).withColumnRenamed("at", "item_at")
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    blocks = _words(texts, "doc_id").select("doc_id", F.inline(_window_hashes(F.col("template"))))
-    lined_up = blocks.join(windows, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    lined_up = stored(lined_up, "templates")  # read twice below; few rows
-
-    named = items.select("item_id", F.col("template").alias("item_template"), F.col("raw").alias("item_raw"))
-    pairs = lined_up.join(_words(texts.join(lined_up.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id"), "doc_id").join(named, "item_id")
-    # The words that stand opposite each other: item word i and document word i + shift.
-    opposite = F.filter(
-        F.transform(
-            "item_template",
-            lambda word, i: F.struct(
-                i.alias("at"),
-                word.alias("word"),
-                (F.get("template", i + F.col("shift")) == word).alias("same"),
-                F.get("item_raw", i).alias("theirs"),
-                F.get("raw", i + F.col("shift")).alias("ours"),
-            ),
-        ),
-        lambda x: x["same"],
-    )
-    compared = pairs.select("doc_id", "item_id", "shift", F.size("item_template").alias("words"), opposite.alias("same"))
-    slots = F.transform(F.filter("same", lambda x: x["word"].isin(NUMBER, NAME, UNIT)), lambda x: F.struct(x["word"], x["theirs"], x["ours"]))
-    values = compared.withColumn("slots", F.array_distinct(slots))
-    consistent = F.size(F.array_distinct(F.col("slots.theirs"))) == F.size("slots")
-    found = values.filter(consistent).select("doc_id", "item_id", F.greatest("shift", F.lit(0)).cast("long").alias("first_word"), (F.size("same") / F.col("words")).alias("score"))
-    best = found.filter(F.col("score") >= min_cover).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("first_word"))).alias("best"))
+    ours = texts.select("doc_id", _template(F.col("text")).alias("template")).select("doc_id", F.inline(_window_hashes(F.col("template"))))
+    hits = ours.join(windows, "hash").groupBy("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
+    lined_up = hits.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+    lined_up = stored(_with_neighbours(lined_up), "templates")  # read twice below; few rows
+
+    named = items.select("item_id", F.col("template").alias("item_template"), _values(F.col("text")).alias("item_values"))
+    quoting = texts.join(lined_up.select("doc_id").distinct(), "doc_id", "left_semi")
+    quoting = quoting.select("doc_id", _template(F.col("text")).alias("template"), _values(F.col("text")).alias("values"))
+    pairs = lined_up.join(quoting, "doc_id").join(named, "item_id")
+
+    def place(word: Column, i: Column) -> Column:
+        """Where the document has item word ``i``: at the shift whose hits are closest to it."""
+        away = lambda n: F.greatest(n["first"] - i, i - n["last"] - (WINDOW - 1), F.lit(0))
+        there = F.filter("near", lambda n: F.get("template", i + n["shift"]) == word)
+        return F.array_min(F.transform(there, lambda n: F.struct(away(n).alias("away"), F.abs(n["shift"] - F.col("shift")).alias("off"), (i + n["shift"]).alias("at"))))["at"]
+
+    opposite = F.transform("item_template", lambda word, i: F.struct(i.alias("i"), word.alias("word"), place(word, i).alias("at")))
+    compared = pairs.withColumn("same", F.filter(opposite, lambda x: x["at"].isNotNull()))
+    # A document word counts once, also if two shifts reach it.
+    compared = compared.withColumn("score", F.size(F.array_distinct("same.at")) / F.size("item_template")).filter(F.col("score") >= min_cover)
+    slots = F.transform(F.filter("same", lambda x: _is_value(x["word"])), lambda x: F.struct(F.get("item_values", x["i"]).alias("theirs"), F.get("values", x["at"]).alias("ours")))
+    found = compared.withColumn("slots", F.array_distinct(slots)).filter(F.size(F.array_distinct("slots.theirs")) == F.size("slots"))
+    before = F.slice("values", 1, F.greatest(F.get("same", F.lit(0))["at"] - F.get("same", F.lit(0))["i"], F.lit(0)))
+    start = F.regexp_count(F.array_join(before, " "), F.lit(r"[\p{L}\p{M}\p{N}]+")).cast("long")  # a name or number may have several words
+    best = found.select("doc_id", "item_id", "score", start.alias("first_word")).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("first_word"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.score")
 
 

@@ -44,6 +44,27 @@ def test_changed_words_anywhere(corpus, spark):
     assert leaks(corpus, spark, texts, [" ".join(words)]) == {(n, 0) for n in range(5)}
 
 
+def test_values_of_other_lengths(corpus, spark):
+    """Numbers and names with more or fewer words, attached units, and an inserted or missing word."""
+    question = "Last year the shop in New York sold 1,200 lamps for 3.5 dollars each, and Paul carried every one of them 5 km home."
+    texts = [
+        question.replace("1,200", "900"),
+        question.replace("3.5", "4").replace("New York", "Paris"),
+        question.replace("5 km", "7km"),
+        question.replace("lamps", "very nice lamps"),
+        question.replace("each, and", "and"),
+        question.replace("1,200", "900").replace("lamps", "green lamps").replace("carried every", "every"),
+        "Last year the shop in New York sold old books.",
+        "in " + "New York " * 20_000,
+    ]
+    assert leaks(corpus, spark, texts, [question]) == {(n, 0) for n in range(6)}
+
+
+def test_a_phrase_repeated_in_the_question_counts_once(corpus, spark):
+    half = "we walk along the river"
+    assert leaks(corpus, spark, [half, f"{half} {half}"], [f"{half} {half}"]) == {(1, 0)}
+
+
 def test_odd_benchmarks(corpus, spark):
     assert leaks(corpus, spark, [QUESTION], ["", "too short", None]) == set()
     assert leaks(corpus, spark, [QUESTION], []) == set()
