@@ -7,7 +7,8 @@ hit fixes how question and document line up; the two are then compared word by
 word.  Where words were inserted or left out, the parts of a question line up
 at neighbouring shifts, which are taken together.  Each value of the question
 must stand for one value in the document, as it does when a question was
-re-parameterised.  Everything is a built-in SQL expression.
+re-parameterised.  Questions too short for a window are looked for word for
+word.  Everything is a built-in SQL expression.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ _NAMES = rf"(?<=[\p{{L}}\p{{N}},;] ){_CAPITALISED}(?:[ -]{_CAPITALISED})*+"
 _NUMBERS = r"(?<![\p{L}\p{M}\p{N}])\p{N}++(?:[.,'  ]\p{N}++)*+"
 
 
+#: Letters of scripts written without spaces (Thai to Khmer, kana, Han); each is a word of its own.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
 def _marked(text: Column, name: str, number: str) -> Column:
     """The text with each name and number replaced; ``$0`` stands for what was there."""
-    free = F.replace(text, F.lit(NAME), F.lit(" "))
+    free = F.regexp_replace(F.replace(text, F.lit(NAME), F.lit(" ")), _UNSPACED, " $0 ")
     return F.regexp_replace(F.regexp_replace(free, _NAMES, name), _NUMBERS, number)
 
 
@@ -52,15 +57,35 @@ def _values(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(marked), F.lit(r"\x01[^\x01]*\x01|[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
+def _words(text: Column) -> Column:
+    """Array of the words in lower case, as they are."""
+    return F.split(F.lower(F.trim(F.regexp_replace(_marked(text, "$0", " $0 "), r"[^\p{L}\p{M}\p{N}]+", " "))), " ")
+
+
 def _is_value(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
-def _window_hashes(template: Column) -> Column:
-    """``(at, hash)`` of the windows that start at each word."""
-    starts = F.sequence(F.lit(0), F.size(template) - WINDOW)
-    starts = F.when(F.size(template) >= WINDOW, starts).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(template, at + 1, WINDOW)).alias("hash")))
+def _window_hashes(words: Column, length: int = WINDOW) -> Column:
+    """``(at, hash)`` of the windows of ``length`` words that start at each word."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at + 1, length)).alias("hash")))
+
+
+def _broadcast_if_small(windows: DataFrame) -> DataFrame:
+    return F.broadcast(windows) if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS else windows
+
+
+def _found_word_for_word(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``doc_id, item_id, first_word, score`` for the items whose words stand in a text one after the other; None without items."""
+    whole = items.select("item_id", _words(F.col("text")).alias("words")).filter("words[0] <> ''")
+    lengths = [r.n for r in whole.select(F.size("words").alias("n")).distinct().collect()]
+    if not lengths:
+        return None
+    sequences = F.flatten(F.array(*[_window_hashes(F.col("words"), n) for n in lengths]))
+    ours = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.inline(sequences))
+    hits = ours.join(_broadcast_if_small(whole.select("item_id", F.xxhash64("words").alias("hash"))), "hash")
+    return hits.groupBy("doc_id", "item_id").agg(F.min("at").cast("long").alias("first_word")).withColumn("score", F.lit(1.0))
 
 
 def _with_neighbours(lined_up: DataFrame) -> DataFrame:
@@ -81,18 +106,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
     ``score`` is the part of the question's template that the document holds
     in place, at least ``min_cover``; ``first_word`` is where it begins.
     ``benchmark`` has ``item_id, text``; equal questions are found each by
-    its own id.  Questions of fewer than ``2 * WINDOW - 1`` words cannot be
-    told from ordinary text and are not looked for.  Null and empty texts
+    its own id.  Questions of fewer than ``WINDOW`` words, or of values only,
+    are found where all their words stand as they are.  Null and empty texts
     match nothing; repeated rows count once; rows without an id are left
     out; an empty table on either side gives no rows.
     """
     texts = id_and_text(docs)
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
-    items = items.select("item_id", "text", _template(F.col("text")).alias("template")).filter(F.size("template") >= 2 * WINDOW - 1)
+    items = items.select("item_id", "text", _template(F.col("text")).alias("template"))
     told = F.filter(_window_hashes(F.col("template")), lambda w: F.exists(F.slice("template", w["at"] + 1, WINDOW), lambda x: ~_is_value(x)))
-    windows = items.select("item_id", F.size("template").alias("words"), F.inline(told)).withColumnRenamed("at", "item_at")
-    if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    short = _found_word_for_word(texts, items.filter(F.size(told) == 0))
+    windows = _broadcast_if_small(items.select("item_id", F.size("template").alias("words"), F.inline(told)).withColumnRenamed("at", "item_at"))
     ours = texts.select("doc_id", _template(F.col("text")).alias("template")).select("doc_id", F.inline(_window_hashes(F.col("template"))))
     hits = ours.join(windows, "hash").groupBy("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
     lined_up = hits.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
@@ -118,7 +142,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_cover: float = MI
     before = F.slice("values", 1, F.greatest(F.get("same", F.lit(0))["at"] - F.get("same", F.lit(0))["i"], F.lit(0)))
     start = F.regexp_count(F.array_join(before, " "), F.lit(r"[\p{L}\p{M}\p{N}]+")).cast("long")  # a name or number may have several words
     best = found.select("doc_id", "item_id", "score", start.alias("first_word")).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("first_word"))).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.score")
+    best = best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.score")
+    return best if short is None else best.unionByName(short)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

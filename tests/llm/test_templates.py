@@ -65,6 +65,21 @@ def test_a_phrase_repeated_in_the_question_counts_once(corpus, spark):
     assert leaks(corpus, spark, [half, f"{half} {half}"], [f"{half} {half}"]) == {(1, 0)}
 
 
+def test_short_questions(corpus, spark):
+    items = ["What is the capital of Australia?", "Who wrote Hamlet?", "1, 2, 4, 8, 16, 32", "澳大利亚的首都是哪里？", "为什么？", "Who Painted The Night Watch"]
+    texts = [
+        "Then they asked: what is the capital of Australia? Nobody knew.",
+        "who wrote Hamlet, and when",
+        "Who wrote Macbeth?",
+        "It goes on like 1, 2, 4, 8, 16, 32 and so on.",
+        "请问澳大利亚的首都是哪里",
+        "他问为什么。",
+        "Who Painted The Ceiling",
+        "who painted the night watch",
+    ]
+    assert leaks(corpus, spark, texts, items) == {(0, 0), (1, 1), (3, 2), (4, 3), (5, 4), (7, 5)}
+
+
 def test_odd_benchmarks(corpus, spark):
     assert leaks(corpus, spark, [QUESTION], ["", "too short", None]) == set()
     assert leaks(corpus, spark, [QUESTION], []) == set()
