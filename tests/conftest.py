@@ -36,12 +36,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def topic_frame(spark, values, start_ms=1_000_000, kpart=0):
-    """Topic messages built in a test: one per value, offsets 0.., arrival one second apart."""
-    rows = [(kpart, i, start_ms + i * 1000, v) for i, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "kpart int, offset bigint, ms bigint, value string")
-    from pyspark.sql import functions as F
-
-    return df.select("kpart", "offset", F.timestamp_millis("ms").alias("record_ts"), F.lit(None).cast("string").alias("record_key"), "value")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import topic_frame
+from topic_rows import topic_frame
 
 from logwatch.operators import ingest as ing
 

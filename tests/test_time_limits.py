@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import topic_frame
+from topic_rows import topic_frame
 from pyspark.sql import functions as F
 
 from logwatch.functions.text import MAX_EPOCH_MS
