@@ -26,6 +26,12 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def read_spec(path: str) -> dict:
+    """What a tokenizer file says."""
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 def _whole(tokenizer, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -43,15 +49,18 @@ class ByteEncoder:
 
     ``tiktoken`` merges the same pairs in the same order several times faster.
     A run of white space too long for its pattern is left to ``tokenizers``.
+    Unless ``special``, names of special tokens in a text are plain text.
     """
 
-    def __init__(self, path: str, spec: dict):
+    def __init__(self, path: str, spec: dict, special: bool = True):
         import tiktoken
 
         self.tokenizer = _tokenizer(path)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = _byte_level_ranks({t: i for t, i in spec["model"]["vocab"].items() if t not in special})
-        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.tokenizer.encode_special_tokens = not special
+        self.allowed = "all" if special else set()
+        names = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.ranks = _byte_level_ranks({t: i for t, i in spec["model"]["vocab"].items() if t not in names})
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens=names)
 
     @staticmethod
     def reads(spec: dict) -> bool:
@@ -64,7 +73,7 @@ class ByteEncoder:
 
     def _ids(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, allowed_special="all")
+            return self.fast.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
         except ValueError:
             return np.array(_whole(self.tokenizer, [text])[0], np.uint32)
 
@@ -144,8 +153,7 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> ByteEncoder | WordEncoder:
     """The encoder of a tokenizer file, shared by all tasks of a worker process."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
+    spec = read_spec(path)
     return ByteEncoder(path, spec) if ByteEncoder.reads(spec) else WordEncoder(path)
 
 
