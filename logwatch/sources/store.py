@@ -174,7 +174,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create folder ``path`` unless it exists."""
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Rename folder ``path`` to ``to``, whose parent is created if needed."""
     p, fs = _hadoop_path(spark, path)
-    fs.mkdirs(p)
+    target, _ = _hadoop_path(spark, to)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)

@@ -22,6 +22,7 @@ SOON = {"processingTime": "0 seconds"}
 def catch_up(queries) -> None:
     for q in queries:
         q.processAllAvailable()
+        q.processAllAvailable()  # the first may end with a look that began before the newest file
 
 
 def stop(queries) -> None:
