@@ -53,7 +53,7 @@ def alerts(rows):
             continue
         inside = [f for f in s["fails"] if f[1] <= d]
         if len(inside) > first[5]:
-            got.add((s["group"], first[2], len(inside), max(f[1] for f in inside)))
+            got.add((s["group"], first[2], len(inside), max((f[1] for f in inside), default=None)))
     return got
 
 
