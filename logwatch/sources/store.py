@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,11 +79,20 @@ class KeyValueTable:
     name replaces its folder, so retries are idempotent.  Reading keeps, per
     key, the row with the greatest ``version``: an older version can never
     overwrite a newer one, whatever order batches arrive in.
+
+    After ``compact_after`` numbered batches the log is merged into one table,
+    ``base=<n>``, which stands for all batches up to ``n`` and is dealt into
+    buckets by key.  A look at some keys then reads their buckets and the few
+    batches since.  A table has one writer, whose batch numbers rise.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    BUCKETS = 64
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
         self.spark = spark
         self.path = path
+        self.compact_after = compact_after
+        self.written: list[int] = []
 
     def upsert(self, rows: DataFrame, batch: str, version: Column | str = "expires_at", publish: Publish | None = None) -> None:
         """Add ``rows`` (``key, value, expires_at``) as batch ``batch``.
@@ -100,16 +110,53 @@ class KeyValueTable:
         path = os.path.join(self.path, f"batch={batch}")
         out.write.mode("overwrite").parquet(path)
         if publish:
-            publish(self.read().join(self.spark.read.parquet(path).select("key"), "key", "left_semi"))
+            publish(self.read(self.spark.read.parquet(path).select("key")))
+        if batch.isdigit():
+            self.written.append(int(batch))
+            if len(self._loose(self._newest_base())) >= self.compact_after:
+                self._compact(int(batch))
+
+    def _newest_base(self) -> int:
+        numbers = sorted((int(n[5:]) for n in list_names(self.spark, self.path) if n.startswith("base=")), reverse=True)
+        return next((n for n in numbers if path_exists(self.spark, os.path.join(self.path, f"base={n}", "_SUCCESS"))), -1)
+
+    def _loose(self, base: int) -> list[str]:
+        """Batch folders that the merged table does not stand for."""
+        names = [n for n in list_names(self.spark, self.path) if n.startswith("batch=")]
+        return [os.path.join(self.path, n) for n in names if not n[6:].isdigit() or int(n[6:]) > base]
+
+    def _rows(self, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key, or of some keys, with its version."""
+        base = self._newest_base()
+        schema = "key string, value string, expires_at timestamp, version bigint"
+        parts = [self.spark.read.schema(schema).parquet(p) for p in self._loose(base)]
+        if base >= 0:
+            merged = self.spark.read.schema(f"{schema}, bucket int").parquet(os.path.join(self.path, f"base={base}"))
+            if keys is not None:
+                touched = [r.bucket for r in keys.select(_bucket(self.BUCKETS).alias("bucket")).distinct().collect()]
+                merged = merged.filter(F.col("bucket").isin(touched))
+            parts.append(merged.drop("bucket"))
+        log = reduce(DataFrame.unionByName, parts)
+        if keys is not None:
+            log = log.join(keys.distinct(), "key", "left_semi")
+        best = F.max_by(F.struct("value", "expires_at", "version"), F.struct("version", "value"))
+        return log.groupBy("key").agg(best.alias("r")).select("key", "r.*")
+
+    def _compact(self, upto: int) -> None:
+        """Merge all numbered batches; those of this run that an older merged table stands for are removed."""
+        older = self._newest_base()
+        rows = self._rows().withColumn("bucket", _bucket(self.BUCKETS))
+        rows.repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(os.path.join(self.path, f"base={upto}"))
+        for batch in [b for b in self.written if b <= older]:
+            delete_folder(self.spark, os.path.join(self.path, f"batch={batch}"))
+            self.written.remove(batch)
 
     def exists(self) -> bool:
-        return any(n.startswith("batch=") for n in list_names(self.spark, self.path))
+        return bool(self._loose(-1)) or self._newest_base() >= 0
 
-    def read(self) -> DataFrame:
-        """Latest row per key: ``key, value, expires_at``."""
-        log = self.spark.read.parquet(self.path)
-        best = F.max_by(F.struct("value", "expires_at"), F.struct("version", "batch"))
-        return log.groupBy("key").agg(best.alias("r")).select("key", "r.value", "r.expires_at")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """Latest row per key: ``key, value, expires_at``; only those in the ``key`` column of ``keys`` if given."""
+        return self._rows(keys).drop("version")
 
     def live(self, as_of: str | Column) -> DataFrame:
         """Keys present at ``as_of``: no expiry, or an expiry after it."""
@@ -118,6 +165,10 @@ class KeyValueTable:
         return cur.filter(F.col("expires_at").isNull() | (F.col("expires_at") > t))
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
+
+
 def set_keys(client, rows: Iterable) -> None:
     """Set ``key, value, expires_at`` rows through a Redis client, some commands at a time.
 
@@ -144,7 +195,7 @@ def publish_redis(rows: DataFrame, host: str, port: int = 6379) -> None:
 
 
 def publish_console(rows: DataFrame) -> None:
-    """Print ``key, value, expires_at`` rows, for watching a job by eye."""
+    """Print the rows that a job publishes, for watching it by eye."""
     rows.show(truncate=False)
 
 
