@@ -7,7 +7,9 @@ are not yet ruled out are few; their final scores are then resolved.  No
 candidate is looked up before that.
 
 Candidates and queries are dealt into blocks of bounded size, and each pair
-of blocks is one group of work.
+of blocks is one group of work.  All queries of a group read together: what a
+list has shown at some depth depends only on the end it is read from.  So the
+bounds of all queries are a few matrix products.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 1024
+#: Queries whose bounds are held at once.
+QUERIES_AT_ONCE = 128
+#: Parts of each list after which the bounds are compared.
+DEPTHS = (1 / 4, 1 / 2)
 #: Reading stops when this part of a block, or ``k`` candidates if more, can still qualify.
 RESOLVED_PART = 1 / 64
 
@@ -34,41 +40,47 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
-        self.order = np.argsort(values, axis=0, kind="stable")
-        self.ranked = np.take_along_axis(values, self.order, axis=0).astype(np.float64)
-
-    def top(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best candidates but ``own_id``; more if the last score is tied."""
-        n, used = len(self.ids), np.flatnonzero(query)
-        weight = query[used].astype(np.float64)
-        # Lists run from the best contribution to the worst one.
-        lists = np.where(weight > 0, self.order[::-1, used], self.order[:, used])
-        gains = np.where(weight > 0, self.ranked[::-1, used], self.ranked[:, used]) * weight
-        read, seen = np.zeros(n), np.zeros((n, len(used)), np.float32)
-        left, depth = np.arange(n), 0
-        few = max(k + 1, int(n * RESOLVED_PART))
-        while depth < n and len(used) and n > few:
-            to = min(n, max(2 * depth, n // 8, 1))
-            rows = lists[depth:to]
-            read += np.bincount(rows.ravel(), gains[depth:to].ravel(), n)
-            np.put_along_axis(seen, rows, 1, axis=0)
-            depth = to
-            least, most = gains[-1], gains[depth - 1]
-            lower = read + least.sum() - seen @ least.astype(np.float32).astype(np.float64)
-            upper = read + most.sum() - seen @ most.astype(np.float32).astype(np.float64)
-            others = self.ids != own_id
-            if others.sum() <= k:
+        self.exact = values.astype(np.float64)
+        self.ranked = np.sort(self.exact, axis=0)
+
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest scores [queries, candidates] after ``depth`` entries of each list.
+
+        An entry not read yet is no better than the last one read, and no
+        worse than the list's end.
+        """
+        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+        from_top, from_bottom = self.ranked[-depth], self.ranked[depth - 1]
+        read_top, read_bottom = self.exact >= from_top, self.exact <= from_bottom
+        most = up @ np.where(read_top, self.exact, from_top).T + down @ np.where(read_bottom, self.exact, from_bottom).T
+        least = up @ np.where(read_top, self.exact, self.ranked[0]).T + down @ np.where(read_bottom, self.exact, self.ranked[-1]).T
+        # Rounding of very large products must not rule a match out.
+        slack = 1e-13 * (np.abs(queries) @ np.abs(self.ranked[[0, -1]]).max(axis=0))[:, None]
+        return least - slack, most + slack
+
+    def top(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of each query's ``k`` best candidates but the one with its own id, best first."""
+        n, found = len(self.ids), [None] * len(queries)
+        few, waiting = max(k + 1, int(n * RESOLVED_PART)), np.arange(len(queries))
+        for part in (*DEPTHS, 1):
+            if not len(waiting):
                 break
-            bar = np.partition(lower[others], -k)[-k]
-            left = np.flatnonzero(upper >= bar)  # all not seen at all have the upper bound most.sum()
-            if len(left) <= few:
-                break
-        left = left[self.ids[left] != own_id]
-        scores = self.values[left] @ query
-        if len(left) > k:
-            keep = scores >= np.partition(scores, -k)[-k]
-            left, scores = left[keep], scores[keep]
-        return self.ids[left], scores
+            last = part == 1 or n <= few
+            weights = queries[waiting].astype(np.float64)
+            least, most = self.bounds(weights, max(1, int(n * part)))
+            still = []
+            for row, query in enumerate(waiting):
+                others = self.ids != own_ids[query]
+                bar = np.partition(least[row][others], -k)[-k] if others.sum() > k else -np.inf
+                likely = np.flatnonzero((most[row] >= bar) & others)
+                if last or len(likely) <= few:
+                    scores = self.values[likely] @ queries[query]
+                    best = np.lexsort((self.ids[likely], -scores))[:k]
+                    found[query] = self.ids[likely[best]], scores[best]
+                else:
+                    still.append(query)
+            waiting = np.array(still, np.int64)
+        return found
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -77,9 +89,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     Both tables have ``vec_id, v`` with integer components.  Ties go to the
     smaller ``vec_id``.  A query meets every vector but those with its own id;
     vectors of different lengths are not compared.  With fewer vectors than
-    ``k``, all are returned; repeated rows count each; an empty table gives
-    no rows.
+    ``k``, all are returned; a row that is stored twice counts once; an empty
+    table gives no rows.
     """
+    vectors, queries = vectors.distinct(), queries.distinct()
     blocks = vectors.groupBy().agg(F.count(F.lit(1)).alias("n")).first().n // CANDIDATE_BLOCK + 1
     query_blocks = queries.groupBy().agg(F.count(F.lit(1)).alias("n")).first().n // QUERY_BLOCK + 1
     numbered = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -91,10 +104,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         found = []
         if len(candidates) and len(asked):
             lists = SortedLists(candidates["vec_id"].to_numpy(), np.stack(candidates["v"].to_numpy()))
-            for query, v in zip(asked["vec_id"], asked["v"]):
-                ids, scores = lists.top(query, np.asarray(v), k)
-                best = np.lexsort((ids, -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]}))
+            own, queries = asked["vec_id"].to_numpy(), np.stack(asked["v"].to_numpy())
+            for a in range(0, len(own), QUERIES_AT_ONCE):
+                part = slice(a, a + QUERIES_AT_ONCE)
+                for query, (ids, scores) in zip(own[part], lists.top(own[part], queries[part], k)):
+                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     keys = ["width", "block", "query_block"]

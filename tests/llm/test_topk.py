@@ -35,3 +35,20 @@ def test_few_and_no_vectors(spark):
     got = topk.top_matches(vectors, vectors.filter("vec_id % 50 = 0")).collect()
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got) == [(0, 1, 50), (50, 1, 0)]
     assert topk.top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 30, 1000, 1e6])
+def test_nearly_equal_large_vectors(spark, size):
+    rng = np.random.default_rng(8)
+    values = np.floor(size * 256 + rng.integers(-2, 3, (3000, 16))).astype(np.int64)
+    values *= rng.choice([-1, 1], 16)
+    lists = topk.SortedLists(np.arange(3000), values)
+    for query, (ids, scores) in zip((5, 900), lists.top(np.array([5, 900]), values[[5, 900]], 5)):
+        every = values @ values[query]
+        want = [i for i in np.lexsort((np.arange(3000), -every)) if i != query][:5]
+        assert ids.tolist() == want and scores.tolist() == every[want].tolist()
+
+
+def test_repeated_rows_count_once(spark):
+    df = spark.createDataFrame([(0, [1, 2]), (0, [1, 2]), (1, [3, 3]), (1, [3, 3])], "vec_id long, v array<long>")
+    assert [tuple(r) for r in topk.top_matches(df, df.filter("vec_id = 0")).collect()] == [(0, 1, 1, 9)]
