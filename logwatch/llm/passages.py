@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.llm.hashing import RollingHash, mixed, window_minima
-from logwatch.llm.tables import documents, id_and_text, raw_text, slices, stored
+from logwatch.llm.tables import dealt, documents, id_and_text, raw_text, slices, stored
 
 PASSAGE_WORDS = 50
 BLOCK_WORDS = 5
@@ -175,7 +175,8 @@ def block_hits(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """``doc_id, hits``: where blocks of an earlier document stand, and where the blocks that were hit come from."""
     looked_up = texts.mapInArrow(_blocks(length), "block long, doc_id long, at int")
     indexed = looked_up.filter(F.col("at") % BLOCK_WORDS == 0)
-    index = indexed.groupBy("block").agg(F.min("doc_id").alias("first_doc"))
+    # Stored, so that the join's exchanges serve the join alone and a very common block can be split.
+    index = stored(indexed.groupBy("block").agg(F.min("doc_id").alias("first_doc")), "passages")
     later = stored(looked_up.join(index, "block").filter("first_doc < doc_id").select("block", "doc_id", "at"), "passages")
     earlier = indexed.join(later.select("block").distinct(), "block", "left_semi")
     hits = later.unionByName(earlier).groupBy("doc_id").agg(F.collect_set("at").alias("hits"))
@@ -191,7 +192,7 @@ def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     is the same document; a null or empty text has no words; rows without an
     id are left out; an empty table gives no rows.
     """
-    texts = id_and_text(docs)
+    texts = dealt(id_and_text(docs), "doc_id", "passages")
     hits = block_hits(texts, length)
     runs = texts.join(hits.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "hits")
     runs = stored(runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long"), "passages")

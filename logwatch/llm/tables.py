@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, job))
 
 
+def dealt(df: DataFrame, key: str, job: str) -> DataFrame:
+    """Write ``df`` dealt by ``key`` and read it back as a bucketed table.
+
+    Later joins on ``key`` then move only their other side.  The table lies in
+    a new folder under ``spark.checkpoint.dir``.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{job}_{os.path.basename(path)}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``; rows without an id take no part, a null text is empty."""
     return docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
