@@ -39,7 +39,7 @@ def dealt(df: DataFrame, key: str, job: str) -> DataFrame:
     spark, path = df.sparkSession, run_dir(df.sparkSession, job)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{job}_{os.path.basename(path)}"
-    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(name)
     return spark.table(name)
 
 
