@@ -7,6 +7,7 @@ import tempfile
 
 import models
 import pytest
+from pyspark.sql import functions as F
 from test_live import SOON, catch_up, stop
 from test_streaming import Replay, _login, _static, _stream
 
@@ -14,6 +15,7 @@ from logwatch.operators import ingest as ing
 from logwatch.operators import rules as rl
 from logwatch.plans import rules as prules
 from logwatch.streaming import alerts
+from logwatch.streaming.common import publish_batch
 
 
 def test_streaks_match_the_sequential_model():
@@ -61,3 +63,21 @@ def test_live_alerts_agree_with_a_replay(spark, topics):
     live = alerts.alerts(spark, out)
     assert live.count() > 5 and printed
     assert alerts.differences(live, replay).collect() == []
+
+
+def test_open_streaks_cost_nothing_while_idle(spark):
+    """A batch writes state for the groups it concerns, however many other streaks stay open."""
+    out = tempfile.mkdtemp(prefix="alerts-", dir="/tmp")
+
+    def written(batch, groups, second):
+        rows = [(1, f"{{userId={g}}}", second, g, 0, g, True, (second + 10) * 1_000_000, 5) for g in groups]
+        df = spark.createDataFrame(rows, "rule_id int, group_key string, s bigint, offset bigint, kpart int, user_id bigint, fails boolean, deadline_us bigint, max_times int")
+        df = df.withColumn("ts", F.timestamp_seconds("s"))
+        publish_batch(df.select(*[f.split()[0] for f in alerts.ROW_SCHEMA.split(", ")]), f"{out}/fanned", batch)
+        query = alerts.start_streaks(spark, out)
+        query.awaitTermination()
+        return sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
+
+    many = written(0, range(300), 1000)
+    written(1, [999], 2000)  # the watermark passes all deadlines
+    assert written(2, [999], 3000) < 20 < 300 <= many
