@@ -133,6 +133,21 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     )
 
 
+def read_line_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Text files that arrive in ``folder``, line by line, as messages without an id.
+
+    Files are read in splits, so one may be larger than a task's memory.  Each
+    is read once; it must be moved into the folder when it is complete.
+    Lines have null ``kpart``, ``offset`` and ``record_ts``.  Jobs that put
+    messages in order need those: give them ``read_lines``.
+    """
+    reader = spark.readStream
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA if f.name != "value"]
+    return reader.text(folder).select(*empty, "value")
+
+
 def with_topic(df: DataFrame, topic: str) -> DataFrame:
     """Prefix a topic column."""
     return df.select(F.lit(topic).alias("topic"), *df.columns)
