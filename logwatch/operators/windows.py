@@ -11,9 +11,11 @@ both sides of the shuffle, so a window with millions of keys sends only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwatch.functions.time import seconds
+
 HOT_LIST_SEP = "#-#"
 
 
@@ -49,6 +51,65 @@ def window_counts(
     )
 
 
+def window_count_runs(df: DataFrame, key: str | list[str], spans: dict[str, str], slide: str, ts: str = "ts") -> DataFrame:
+    """Counts over several long windows at once, for windows that end at each multiple of ``slide``.
+
+    ``spans`` maps a column name to a window size, a multiple of ``slide``.
+    Rows are counted once per slide.  A slide's count is added where the first
+    window with it ends, and taken off after the last one, so no row is copied
+    into ``size / slide`` windows.  One row stands for successive windows of a
+    key with the same counts: those that end at slide ``first`` up to, but
+    without, ``until`` (numbered from the epoch).  Runs without any row are
+    left out.  A key has a few rows per slide, however many requests it has.
+    """
+    keys, step = _names(key), seconds(slide)
+    if any(seconds(size) % step for size in spans.values()):
+        raise ValueError("each size must be a multiple of slide")
+    pane = F.floor(F.unix_micros(ts) / F.lit(step * 1_000_000).cast("decimal(20,0)")).cast("bigint")
+    counts = df.groupBy(pane.alias("pane"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    nothing = F.lit(0).cast("bigint")
+
+    def change(after: int, by: dict[str, Column]) -> Column:
+        return F.struct((F.col("pane") + 1 + after).alias("first"), *[by.get(name, nothing).alias(name) for name in spans])
+
+    changes = [change(0, {name: F.col("n") for name in spans})]
+    changes += [change(seconds(size) // step, {name: -F.col("n")}) for name, size in spans.items()]
+    changed = counts.select(*keys, F.inline(F.array(*changes))).groupBy(*keys, "first").agg(*[F.sum(name).alias(name) for name in spans])
+    order = Window.partitionBy(*keys).orderBy("first")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    runs = changed.select(*keys, "first", F.lead("first").over(order).alias("until"), *[F.sum(name).over(upto).alias(name) for name in spans])
+    return runs.filter(F.greatest(*[F.col(name) for name in spans], nothing) > 0)
+
+
+def each_window(runs: DataFrame, slide: str) -> DataFrame:
+    """One row with ``window_end`` for each window of :func:`window_count_runs`."""
+    ends = runs.withColumn("_end", F.explode(F.sequence("first", F.col("until") - 1)))
+    return ends.withColumn("window_end", F.timestamp_micros(F.col("_end") * (seconds(slide) * 1_000_000))).drop("_end", "first", "until")
+
+
+def long_window_counts(df: DataFrame, key: str | list[str], size: str, slide: str, ts: str = "ts", count_name: str = "cnt") -> DataFrame:
+    """The result of :func:`window_counts`, for windows very much longer than their slide."""
+    counts = each_window(window_count_runs(df, key, {count_name: size}, slide, ts), slide)
+    begin = F.timestamp_micros(F.unix_micros("window_end") - seconds(size) * 1_000_000)
+    return counts.select(begin.alias("window_start"), "window_end", *_names(key), count_name)
+
+
+def surging(df: DataFrame, key: str, recent: str = "10 minutes", usual: str = "24 hours", slide: str = "1 minute", k: int = 2) -> DataFrame:
+    """Per slide, the ``k`` keys furthest above their own average: ``window_end, rank, key, recent, day, excess``.
+
+    ``excess`` is the count of the ``recent`` span less the average count of
+    such a span over the ``usual`` one, which includes it.  Only keys above
+    their average are ranked; ties go by ``key``.
+    """
+    parts = seconds(usual) // seconds(recent)
+    if parts * seconds(recent) != seconds(usual):
+        raise ValueError("usual must be a multiple of recent")
+    runs = window_count_runs(df, key, {"recent": recent, "day": usual}, slide)
+    above = runs.withColumn("above", F.col("recent") * parts - F.col("day")).filter("above > 0")  # whole numbers, so ties are exact
+    ranked = top_k(each_window(above, slide), key, k, "above")
+    return ranked.select("window_end", "rank", key, "recent", "day", (F.col("recent") - F.col("day") / parts).alias("excess"))
+
+
 def top_k(
     counts: DataFrame,
     key: str,

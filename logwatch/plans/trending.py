@@ -105,6 +105,11 @@ def hot_pages_hourly_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.ranked_counts(counts, "req_uri", 10)
 
 
+def surging_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute, the two pages whose last 10 minutes are furthest above their average of 24 hours."""
+    return win.surging(accepted_requests(spark, data_dir, ["ts", "req_uri"]), "req_uri")
+
+
 def top_failing_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with the most failed logins in every 10 s window sliding by 5 s."""
     logins = ing.logins(read_topic(spark, data_dir, LOGIN_TOPIC), ["ts", "ip", "outcome"])
@@ -182,3 +187,18 @@ r AS (
   SELECT *, row_number() OVER (PARTITION BY window_end, event ORDER BY cnt DESC, req_uri ASC NULLS FIRST) AS rank FROM c
 )
 SELECT window_end, event, string_agg(req_uri || '#-#', '' ORDER BY rank) AS hot_list FROM r WHERE rank <= 2 GROUP BY ALL"""
+
+SURGING_PAGES_SQL = f"""
+WITH {REQUEST_PARSE_SQL},
+per_minute AS (SELECT req_uri, floor(epoch_us(ts) / 60000000)::BIGINT AS minute, count(*) AS n FROM requests_ok GROUP BY ALL),
+ends AS (SELECT DISTINCT req_uri, minute + i AS e FROM per_minute, range(1, 11) t(i)),
+counted AS (
+  SELECT req_uri, e, sum(n) FILTER (minute >= e - 10)::BIGINT AS recent, sum(n)::BIGINT AS day
+  FROM ends JOIN per_minute USING (req_uri) WHERE minute < e AND minute >= e - 1440 GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY e ORDER BY 144 * recent - day DESC, req_uri) AS rank FROM counted WHERE 144 * recent > day
+)
+SELECT timezone('UTC', make_timestamp(e * 60000000)) AS window_end, rank::INTEGER AS rank, req_uri, recent, day, recent - day / 144 AS excess
+FROM ranked WHERE rank <= 2
+"""
