@@ -16,7 +16,7 @@ several documents are compared once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.llm.hashing import RollingHash, mixed, window_minima
-from logwatch.llm.tables import dealt, documents, id_and_text, raw_text, slices, stored
+from logwatch.llm.tables import dealt, documents, id_and_text, raw_text, short_lived, slices, stored
 
 PASSAGE_WORDS = 50
 BLOCK_WORDS = 5
@@ -175,34 +175,26 @@ def block_hits(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """``doc_id, hits``: where blocks of an earlier document stand, and where the blocks that were hit come from."""
     looked_up = texts.mapInArrow(_blocks(length), "block long, doc_id long, at int")
     indexed = looked_up.filter(F.col("at") % BLOCK_WORDS == 0)
-    # Stored, so that the join's exchanges serve the join alone and a very common block can be split.
-    index = stored(indexed.groupBy("block").agg(F.min("doc_id").alias("first_doc")), "passages")
-    later = stored(looked_up.join(index, "block").filter("first_doc < doc_id").select("block", "doc_id", "at"), "passages")
-    earlier = indexed.join(later.select("block").distinct(), "block", "left_semi")
-    hits = later.unionByName(earlier).groupBy("doc_id").agg(F.collect_set("at").alias("hits"))
-    return stored(hits, "passages")
+    with short_lived(texts.sparkSession, "passages") as kept:
+        # Stored, so that the join's exchanges serve the join alone and a very common block can be split.
+        index = kept(indexed.groupBy("block").agg(F.min("doc_id").alias("first_doc")))
+        later = kept(looked_up.join(index, "block").filter("first_doc < doc_id").select("block", "doc_id", "at"))
+        earlier = indexed.join(later.select("block").distinct(), "block", "left_semi")
+        hits = later.unionByName(earlier).groupBy("doc_id").agg(F.collect_set("at").alias("hits"))
+        return stored(hits, "passages")
 
 
-def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept`` for every document.
-
-    ``kept`` holds the text's words, joined by single spaces, without those
-    covered by a window of ``length`` words that also starts in a document
-    with a smaller id.  Words stand between ASCII white space.  A repeated row
-    is the same document; a null or empty text has no words; rows without an
-    id are left out; an empty table gives no rows.
-    """
-    texts = dealt(id_and_text(docs), "doc_id", "passages")
+def _repeat_starts(texts: DataFrame, length: int, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc_id, begins``: where windows begin that a document with a smaller id holds too."""
     hits = block_hits(texts, length)
     runs = texts.join(hits.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "hits")
-    runs = stored(runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long"), "passages")
-    equal = stored(runs.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one")), "passages")
+    runs = kept(runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long"))
+    equal = kept(runs.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one")))
     several = equal.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     wanted = equal.join(several, "anchor").select("anchor", "digest", F.col("one.doc_id").alias("first_doc"), "one.start", "one.windows")
     wanted = wanted.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "first_doc")).alias("runs"))
     windows = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("text", "runs")
-    windows = windows.mapInArrow(_single_windows(length), "one long, two long, anchor long, digest long, at long, first_doc long")
-    windows = stored(windows, "passages")
+    windows = kept(windows.mapInArrow(_single_windows(length), "one long, two long, anchor long, digest long, at long, first_doc long"))
     firsts = windows.groupBy("one", "two").agg(F.min("first_doc").alias("first"))
     # For each run of windows, the smallest document that holds each one; a lone run is the same throughout.
     mixed_runs = windows.join(firsts, ["one", "two"]).groupBy("anchor", "digest").agg(F.collect_set(F.struct("at", "first")).alias("firsts"))
@@ -210,7 +202,22 @@ def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     lone_runs = equal.join(several, "anchor", "left_anti").select("anchor", "digest", alone.alias("firsts"))
     known = runs.join(mixed_runs.unionByName(lone_runs), ["anchor", "digest"])
     begins = F.transform(F.filter("firsts", lambda x: x["first"] < F.col("doc_id")), lambda x: x["at"] + F.col("start"))
-    begins = known.select("doc_id", begins.alias("begins")).filter(F.size("begins") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("begins"))
+    begins = known.select("doc_id", begins.alias("begins")).filter(F.size("begins") > 0)
+    return begins.groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("begins"))
+
+
+def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept`` for every document.
+
+    ``kept`` holds the text's words, joined by single spaces, without those
+    covered by a window of ``length`` words that also starts in a document
+    with a smaller id.  Words stand between ASCII white space.  A repeated row
+    is the same document; a null or empty text has no words; rows without an
+    id are left out; an empty table gives no rows.
+    """
+    with short_lived(docs.sparkSession, "passages") as kept:
+        texts = dealt(id_and_text(docs), "doc_id", "passages")
+        begins = stored(_repeat_starts(texts, length, kept), "passages")
     joined = texts.join(begins.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "begins")
     return joined.mapInArrow(_cut_words(length), "doc_id long, n_words long, n_removed long, kept binary")
 

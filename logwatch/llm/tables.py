@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.sources.store import run_dir, write_table
+from logwatch.sources.store import delete_folder, run_dir, write_table
 
 #: Text handled at once inside a task, so that numpy work arrays stay small.
 SLICE_BYTES = 1 << 20
@@ -30,6 +32,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, job))
 
 
+@contextmanager
+def short_lived(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`stored` for tables that only this block reads.
+
+    They are removed at its end, so what outlives the block must be stored
+    within it.  Meanwhile Spark removes the shuffle files of each query as the
+    query ends, and not only when the driver collects garbage.
+    """
+    folder, numbers = run_dir(spark, job), count()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield lambda df: write_table(df, os.path.join(folder, str(next(numbers))))
+    finally:
+        spark.conf.set(setting, before)
+        delete_folder(spark, folder)
+
+
 def dealt(df: DataFrame, key: str, job: str) -> DataFrame:
     """Write ``df`` dealt by ``key`` and read it back as a bucketed table.
 
