@@ -1,11 +1,12 @@
 """Compressed token-id files: an adaptive range coder over independent blocks.
 
-Ids are coded with predictions of three orders.  The two ids before (order 2)
-and the one before (order 1) each propose the id that followed them last
-time, with a confidence.  The pair of confidences selects an adaptive
-frequency table over: "order 2 is right", "order 1 is right", or else the
-id's size class (order 0), whose low bits follow.  So the mix of the orders
-adapts to how well each has done.
+Ids are coded with predictions of three orders.  The two
+ids before (order 2) and the one before (order 1) each propose the id that
+followed them last time, with a confidence.  First comes which of them is
+right, if any; the pair of confidences selects the counts for that.  An id that
+neither proposed is spelled out four bits at a time, with counts of what
+followed the bits before (order 0).  So the mix of the orders adapts to how
+well each has done.
 
 A block holds a fixed number of ids, starts with a fresh model and carries a
 checksum, so damage stays within it and any block can be read alone.  Numpy
@@ -38,66 +39,52 @@ LANES = 2048
 END_ID = 2
 
 _MAGIC, _HEADER = b"TIDS", struct.Struct("<4sIII")
-_CLASSES = 17  # sizes 0 to 16 bits
-_LIMIT = 1 << 13
 _WORD = np.uint64(32)
 _LOW = np.uint64((1 << 32) - 1)
+_ROWS = 512  # count rows that an id's last four bits share
+_STEP, _LIMIT = 16, 1 << 13  # what one occurrence adds to a count, and the sum at which a row is halved
+_COUNT, _EACH = np.uint64(0xFFFF), np.uint64(1 << 32 | 1 << 16 | 1)  # three counts in one number
+_ONE_MORE = np.array([_STEP, _STEP << 16, _STEP << 32], np.uint64)
+_UPTO = np.triu(np.ones((16, 16), np.float32))  # turns counts into running sums
 
 
 class DamagedBlockError(ValueError):
     """A block whose ids do not match its checksum."""
 
 
-class _Model:
-    """Predictions and frequencies of many blocks; both directions drive it alike."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.before = np.zeros((2, lanes), np.int64)
-        self.guess = [np.zeros((lanes, 1 << bits), np.int32) for bits in (9, 11)]
-        self.trust = [np.zeros((lanes, 1 << bits), np.int8) for bits in (9, 11)]
-        self.counts = np.ones((lanes, 16, 2 + _CLASSES), np.int32)
-
-    def predict(self) -> np.ndarray:
-        """Cumulative frequencies [lanes, symbols + 1] for the next id."""
-        last, older = self.before
-        self.at = (last & 511, (last * 0x2F0B + older * 0x51ED) >> 3 & 2047)
-        self.proposed = [g[self.lane, at] for g, at in zip(self.guess, self.at)]
-        self.sure = [t[self.lane, at] for t, at in zip(self.trust, self.at)]
-        self.mix = self.sure[1] * 4 + self.sure[0]
-        edges = np.zeros((len(self.lane), 3 + _CLASSES), np.int64)
-        np.cumsum(self.counts[self.lane, self.mix], axis=1, out=edges[:, 1:])
-        self.total = edges[:, -1]
-        return edges
-
-    def symbol(self, ids: np.ndarray) -> np.ndarray:
-        size = np.frexp(ids.astype(np.float64))[1]
-        first = np.where((self.sure[0] > 0) & (self.proposed[0] == ids), 1, 2 + size)
-        return np.where((self.sure[1] > 0) & (self.proposed[1] == ids), 0, first)
-
-    def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        self.counts[self.lane, self.mix, symbol] += 24
-        full = np.flatnonzero(self.total > _LIMIT)
-        if len(full):
-            self.counts[full, self.mix[full]] = (self.counts[full, self.mix[full]] + 1) >> 1
-        for guess, trust, at, proposed, sure in zip(self.guess, self.trust, self.at, self.proposed, self.sure):
-            right = proposed == ids
-            replaced = ~right & (sure <= 1)
-            guess[self.lane, at] = np.where(replaced, ids, proposed)
-            trust[self.lane, at] = np.where(right, np.minimum(sure + 1, 3), np.where(replaced, 1, sure - 1))
-        self.before = np.stack([ids, self.before[0]])
-
-
-class _Range:
-    """Interval of a carry-free range coder for each lane, narrowed step by step."""
+class _Writer:
+    """A carry-free range coder for each lane, narrowed step by step."""
 
     def __init__(self, lanes: int):
+        self.now = np.arange(lanes)
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
+        self.lanes, self.words = [], []
+
+    def enter(self, lanes: np.ndarray) -> None:
+        """Go on with these lanes only, until ``leave``."""
+        self.whole = self.now, self.low, self.range
+        self.now, self.low, self.range = (s.take(lanes) for s in self.whole)
+
+    def leave(self) -> None:
+        lanes, low, width = self.now, self.low, self.range
+        self.now, self.low, self.range = self.whole
+        self.low[lanes], self.range[lanes] = low, width
+
+    def place(self, share: np.ndarray) -> np.ndarray | None:
+        """Which of the interval's parts of size ``share`` holds the coded point; none when writing."""
+        return None
+
+    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
+        self.lanes.append(self.now[moving])
+        self.words.append(settled.astype("<u4"))
 
-    def narrow(self, share: np.ndarray, below: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Take part ``[below, below + size)`` in units of ``share``; returns the lanes that have a word to move."""
-        self.low += share * below.astype(np.uint64)
-        self.range = share * size.astype(np.uint64)
+    def narrow(self, share: np.ndarray, below: np.ndarray, size: np.ndarray) -> None:
+        """Take part ``[below, below + size)`` in units of ``share``."""
+        self.low += share * below
+        self.range = share * size
+
+    def settle(self) -> None:
+        """Move a word wherever the interval has become narrow; due after every second step."""
         moving = np.flatnonzero(self.range <= _LOW)
         if len(moving):
             low, width = self.low[moving], self.range[moving]
@@ -105,67 +92,136 @@ class _Range:
             across = (low ^ (low + width - np.uint64(1))) >> _WORD != 0
             self.range[moving] = np.where(across, _LOW + np.uint64(1) - (low & _LOW), width) << _WORD
             self.low[moving] = low << _WORD
-            self.settled = low >> _WORD
-        return moving
+            self.move(moving, low >> _WORD)
+
+    def coded(self) -> list[bytes]:
+        """The words of each lane, with those that name a point of its last interval."""
+        low, lanes = self.low, np.concatenate([*self.lanes, self.now, self.now])
+        words = np.concatenate([*self.words, (low >> _WORD).astype("<u4"), (low & _LOW).astype("<u4")])
+        order = np.argsort(lanes, kind="stable")
+        return [w.tobytes() for w in np.split(words[order], np.cumsum(np.bincount(lanes, minlength=len(low)))[:-1])]
+
+
+class _Reader(_Writer):
+    """Reads what a writer coded."""
+
+    def __init__(self, coded: list[bytes]):
+        super().__init__(len(coded))
+        sizes = np.array([len(c) // 4 for c in coded])
+        self.source = np.frombuffer(b"".join(coded) + bytes(16), "<u4").astype(np.uint64)
+        at = np.cumsum(sizes) - sizes
+        self.point = self._word(at) << _WORD | self._word(at + 1)
+        self.at = at + 2
+
+    def _word(self, at: np.ndarray) -> np.ndarray:
+        return self.source[np.minimum(at, len(self.source) - 1)]
+
+    def enter(self, lanes: np.ndarray) -> None:
+        super().enter(lanes)
+        self.points, self.point = self.point, self.point.take(lanes)
+
+    def leave(self) -> None:
+        self.points[self.now] = self.point
+        self.point = self.points
+        super().leave()
+
+    def place(self, share: np.ndarray) -> np.ndarray:
+        return (self.point - self.low) // share
+
+    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
+        lanes = self.now[moving]
+        self.point[moving] = self.point[moving] << _WORD | self._word(self.at[lanes])
+        self.at[lanes] += 1
+
+
+class _Model:
+    """Predictions and counts of many blocks; both directions drive it alike."""
+
+    def __init__(self, lanes: int):
+        lane = np.arange(lanes)
+        self.last, self.older = np.zeros((2, lanes), np.int64)
+        #: What followed the last two ids and the last one: id << 2 | confidence.
+        self.followed = [np.zeros(lanes << bits, np.int64) for bits in (10, 9)]
+        self.own = lane << 10, lane << 9, lane << 4
+        #: How often order 2, order 1 and neither was right, 16 bits each.
+        self.right = np.full(lanes << 4, _EACH * np.uint64(_STEP // 2), np.uint64)
+        self.row = lane * (1 + 16 + 256 + _ROWS)
+        self.bits = np.full((lanes * (1 + 16 + 256 + _ROWS), 16), 2, np.uint16)
+
+    def code(self, coder: _Writer, wanted: np.ndarray | None = None) -> np.ndarray:
+        """The next id of every block: ``wanted`` when writing, else as read."""
+        cells = self.own[0] | (self.last * 0x2F0B + self.older * 0x51ED) >> 3 & 1023, self.own[1] | self.last & 511
+        held = [f.take(c) for f, c in zip(self.followed, cells)]
+        second, first = held[0] >> 2, held[1] >> 2
+        which = self._which(coder, self.own[2] | (held[0] & 3) << 2 | held[1] & 3, None if wanted is None else np.where(second == wanted, 0, 2 - (first == wanted)))
+        left = np.flatnonzero(which == 2)
+        coder.enter(left)
+        ids = np.where(which == 0, second, first)
+        ids[left] = self._spell(coder, left, None if wanted is None else wanted.take(left))
+        coder.leave()
+        for followed, cell, was in zip(self.followed, cells, held):
+            sure = was & 3
+            followed[cell] = np.where(was >> 2 == ids, was + (sure < 3), np.where(sure <= 1, ids << 2 | 1, was - 1))
+        self.last, self.older = ids, self.last
+        return ids
+
+    def _which(self, coder: _Writer, cells: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+        """The order that is right: 0 for order 2, 1 for order 1, 2 for neither."""
+        counts = self.right.take(cells)
+        one = counts & _COUNT
+        two = one + (counts >> np.uint64(16) & _COUNT)
+        total = two + (counts >> _WORD)
+        share = coder.range // total
+        if wanted is None:
+            place = coder.place(share)
+            wanted = (place >= one).astype(np.int64) + (place >= two)
+        below = np.choose(wanted, (np.uint64(0), one, two))
+        coder.narrow(share, below, np.choose(wanted, (one, two, total)) - below)
+        coder.settle()
+        counts += _ONE_MORE.take(wanted)
+        self.right[cells] = np.where(total > _LIMIT, counts >> np.uint64(1) & _EACH * np.uint64(0x7FFF) | _EACH, counts)
+        return wanted
+
+    def _spell(self, coder: _Writer, lanes: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+        """All 16 bits of an id, four at a time; the bits before them select the row of counts."""
+        before, first, counts = np.zeros(len(lanes), np.int64), 16 * np.arange(len(lanes)), self.bits.reshape(-1)
+        rows = self.row.take(lanes)
+        for done, start in ((0, 0), (4, 1), (8, 17), (12, 273)):
+            row = rows + start + ((before * 0x9E5 >> 2) % _ROWS if done == 12 else before)
+            own = self.bits.take(row, axis=0)
+            upto = own.astype(np.float32) @ _UPTO
+            total = upto[:, 15]
+            share = coder.range // total.astype(np.uint64)
+            if wanted is None:
+                passed = upto <= np.minimum(coder.place(share).astype(np.float32), total - 1)[:, None]
+                value = np.bitwise_count(np.packbits(passed).view(np.uint16)).astype(np.int64)
+            else:
+                value = wanted >> (12 - done) & 15
+            at = first + value
+            size = own.reshape(-1).take(at)
+            coder.narrow(share, (upto.reshape(-1).take(at) - size).astype(np.uint64), size.astype(np.uint64))
+            counts[16 * row + value] = size + _STEP
+            full = row[total > _LIMIT]
+            if len(full):
+                self.bits[full] = (self.bits[full] + 1) >> 1
+            if done % 8:
+                coder.settle()
+            before = before << 4 | value
+        return before
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """The coded words of each row of ``ids`` [blocks, BLOCK_IDS], values below 65,536."""
-    model, coder = _Model(len(ids)), _Range(len(ids))
-    lanes, words = [], []
-
-    def move(moving: np.ndarray) -> None:
-        if len(moving):
-            lanes.append(moving)
-            words.append(coder.settled.astype("<u4"))
-
-    for column in ids.T.astype(np.int64):
-        edges = model.predict()
-        symbol = model.symbol(column)
-        below, upto = edges[model.lane, symbol], edges[model.lane, symbol + 1]
-        move(coder.narrow(coder.range // model.total.astype(np.uint64), below, upto - below))
-        bits = np.maximum(symbol - 3, 0)
-        move(coder.narrow(coder.range >> bits.astype(np.uint64), column & ((1 << bits) - 1), np.ones_like(bits)))
-        model.learn(column, symbol)
-    lanes += [model.lane, model.lane]
-    words += [(coder.low >> _WORD).astype("<u4"), (coder.low & _LOW).astype("<u4")]
-    lane, word = np.concatenate(lanes), np.concatenate(words)
-    order = np.argsort(lane, kind="stable")
-    return [w.tobytes() for w in np.split(word[order], np.cumsum(np.bincount(lane, minlength=len(ids)))[:-1])]
+    model, coder = _Model(len(ids)), _Writer(len(ids))
+    for column in np.ascontiguousarray(ids.T, np.int64):
+        model.code(coder, column)
+    return coder.coded()
 
 
 def decode_blocks(coded: list[bytes]) -> np.ndarray:
     """The ids [blocks, BLOCK_IDS] that ``encode_blocks`` coded."""
-    sizes = np.array([len(c) // 4 for c in coded])
-    words = np.frombuffer(b"".join(coded) + bytes(16), "<u4").astype(np.uint64)
-    at = np.cumsum(sizes) - sizes
-    last = len(words) - 1
-    model, coder = _Model(len(coded)), _Range(len(coded))
-    value = words[np.minimum(at, last)] << _WORD | words[np.minimum(at + 1, last)]
-    at = at + 2
-
-    def move(moving: np.ndarray) -> None:
-        if len(moving):
-            value[moving] = value[moving] << _WORD | words[np.minimum(at[moving], last)]
-            at[moving] += 1
-
-    out = np.zeros((BLOCK_IDS, len(coded)), np.int64)
-    for step in range(BLOCK_IDS):
-        edges = model.predict()
-        share = coder.range // model.total.astype(np.uint64)
-        place = np.minimum((value - coder.low) // share, (model.total - 1).astype(np.uint64)).astype(np.int64)
-        symbol = (edges[:, 1:] <= place[:, None]).sum(axis=1)
-        below, upto = edges[model.lane, symbol], edges[model.lane, symbol + 1]
-        move(coder.narrow(share, below, upto - below))
-        bits = np.maximum(symbol - 3, 0)
-        share = coder.range >> bits.astype(np.uint64)
-        rest = np.minimum((value - coder.low) // share, ((1 << bits) - 1).astype(np.uint64)).astype(np.int64)
-        move(coder.narrow(share, rest, np.ones_like(bits)))
-        ids = np.where(symbol > 2, rest | 1 << bits, 0)
-        ids = np.where(symbol == 1, model.proposed[0], np.where(symbol == 0, model.proposed[1], ids)).astype(np.int64)
-        model.learn(ids, symbol)
-        out[step] = ids
-    return out.T
+    model, coder = _Model(len(coded)), _Reader(coded)
+    return np.stack([model.code(coder) for _ in range(BLOCK_IDS)], axis=1)
 
 
 def pack_block(ids: np.ndarray, pieces: np.ndarray, coded: bytes) -> bytes:
