@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwatch.functions.uri import composed, search_term
 from logwatch.operators.scan import Prefix, prefix_scan, time_bucket
 from logwatch.sources.store import materialize
 
@@ -30,6 +31,13 @@ def _stretch(ts: str, seconds: int) -> Column:
     return F.expr(f"({us} - pmod({us}, {step})) div {step}")
 
 
+def _with_start(stretches: DataFrame, key: list[str], gap_seconds: int) -> DataFrame:
+    """``stretches`` of a key, with the ``session_start`` of the session that holds each."""
+    in_order = Window.partitionBy(*key).orderBy("part")
+    begins = F.when(long_after(F.col("first"), F.lag("last").over(in_order), gap_seconds), F.col("first"))
+    return stretches.withColumn("begins", begins).withColumn("session_start", F.max("begins").over(in_order)).drop("begins")
+
+
 def sessions(requests: DataFrame, key: str = "user_id", page: str = "req_uri", gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """``key, session_start, session_end, requests, pages`` of every session.
 
@@ -40,9 +48,7 @@ def sessions(requests: DataFrame, key: str = "user_id", page: str = "req_uri", g
     parts = requests.groupBy(key, _stretch("ts", gap_seconds).alias("part"), page)
     parts = materialize(parts.agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")))
     stretches = parts.groupBy(key, "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy(key).orderBy("part")
-    begins = F.when(long_after(F.col("first"), F.lag("last").over(in_order), gap_seconds), F.col("first"))
-    starts = stretches.withColumn("begins", begins).select(key, "part", F.max("begins").over(in_order).alias("session_start"))
+    starts = _with_start(stretches, [key], gap_seconds).select(key, "part", "session_start")
     whole = parts.join(starts, [key, "part"]).groupBy(key, "session_start", page)
     whole = whole.agg(F.sum("n").alias("n"), F.max("last").alias("last")).groupBy(key, "session_start")
     return whole.agg(F.max("last").alias("session_end"), F.sum("n").alias("requests"), F.count(F.lit(1)).alias("pages"))
@@ -65,6 +71,47 @@ def transitions(requests: DataFrame, visitor: list[str], page: str = "req_uri",
     return pairs.join(total, source).select(source, target, "moves", "visitors", (F.col("moves") / F.col("total")).alias("share"))
 
 
+def landing_pages(requests: DataFrame, visitor: list[str], page: str = "req_uri", gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``landing_uri, visits, carts, purchases, conversion`` of every page that begins a visit.
+
+    A visit counts as a purchase if a ``buy`` comes anywhere after a ``cart``,
+    so its first cart and last buy tell.  Both, and the first page, combine
+    from stretches of ``gap_seconds``; no task orders all rows of a visitor.
+    """
+    place = F.struct("ts", "offset", "kpart")
+    stretches = requests.groupBy(*visitor, _stretch("ts", gap_seconds).alias("part")).agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.min(F.struct("ts", "offset", "kpart", page)).alias("landing"),
+        F.min(F.when(F.col("event") == "cart", place)).alias("cart"),
+        F.max(F.when(F.col("event") == "buy", place)).alias("buy"),
+    )
+    visits = _with_start(stretches, visitor, gap_seconds).groupBy(*visitor, "session_start")
+    visits = visits.agg(F.min("landing")[page].alias("landing_uri"), F.min("cart").alias("cart"), F.max("buy").alias("buy"))
+    pages = visits.groupBy("landing_uri").agg(F.count(F.lit(1)).alias("visits"), F.count("cart").alias("carts"), F.count_if(F.col("buy") > F.col("cart")).alias("purchases"))
+    return pages.withColumn("conversion", F.col("purchases") / F.col("visits"))
+
+
+def search_terms(requests: DataFrame, visitor: list[str], page: str = "req_uri", gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``term, searches, visitors, dead_ends`` of every search term, whatever its spelling in the URI.
+
+    A dead end is a search that ends its visit.  Only the last request of a
+    stretch of ``gap_seconds`` can do that, so the stretches of a visitor are
+    compared and not all requests.
+    """
+    rows = materialize(requests.select(*visitor, "ts", "offset", "kpart", search_term(F.col(page)).alias("term")))
+    searches = rows.filter("term IS NOT NULL").groupBy("term", *visitor).agg(F.count(F.lit(1)).alias("searches"), F.lit(0).cast("bigint").alias("dead_ends"))
+    stretches = rows.groupBy(*visitor, _stretch("ts", gap_seconds).alias("part"))
+    stretches = stretches.agg(F.min("ts").alias("first"), F.max(F.struct("ts", "offset", "kpart", "term")).alias("end"))
+    following = F.lead("first").over(Window.partitionBy(*visitor).orderBy("part"))
+    ends = stretches.withColumn("next", following).filter(F.col("end.term").isNotNull() & long_after(F.col("next"), F.col("end.ts"), gap_seconds))
+    ends = ends.select(F.col("end.term").alias("term"), *visitor, F.lit(0).cast("bigint").alias("searches"), F.lit(1).cast("bigint").alias("dead_ends"))
+    # Accents are composed here, where a visitor's equal searches are one row.
+    each = searches.unionByName(ends).withColumn("term", composed("term")).groupBy("term", *visitor)
+    each = each.agg(F.sum("searches").alias("searches"), F.sum("dead_ends").alias("dead_ends"))
+    return each.groupBy("term").agg(F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("visitors"), F.sum("dead_ends").alias("dead_ends"))
+
+
 def visits_from(points: DataFrame, requests: DataFrame, key: str = "user_id", gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """``points`` with ``requests, last_request_ts``: the visit of the same key that begins at each point's ``ts``.
 

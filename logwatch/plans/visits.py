@@ -25,6 +25,16 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vis.transitions(accepted_requests(spark, data_dir, ["ts", "user_id", "ip", "req_uri"]), ["user_id", "ip"])
 
 
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entry pages lead to purchases."""
+    return vis.landing_pages(accepted_requests(spark, data_dir, ["ts", "user_id", "ip", "req_uri", "event"]), ["user_id", "ip"])
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, and how often a search is the last thing they do."""
+    return vis.search_terms(accepted_requests(spark, data_dir, ["ts", "user_id", "ip", "req_uri"]), ["user_id", "ip"])
+
+
 def takeovers_of(logins: DataFrame, requests: DataFrame) -> DataFrame:
     """Successful logins of users whose previous login completed a failure pattern and still flags them.
 
@@ -75,6 +85,42 @@ counted AS (
 SELECT from_uri, to_uri, moves, visitors, moves / sum(moves) OVER (PARTITION BY from_uri) AS share
 FROM counted"""
 
+LANDING_PAGE_CONVERSION_SQL = f"""WITH {REQUEST_PARSE_SQL},
+gaps AS (
+  SELECT *, row_number() OVER w AS n, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS gap
+  FROM requests_ok WINDOW w AS (PARTITION BY user_id, ip ORDER BY ts, "offset", kpart)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN gap <= 1800000000 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id, ip ORDER BY n) AS visit FROM gaps
+),
+carts AS (
+  SELECT *, max(CASE WHEN event = 'cart' THEN 1 ELSE 0 END) OVER (PARTITION BY user_id, ip, visit ORDER BY n) AS filled FROM numbered
+),
+visits AS (
+  SELECT arg_min(req_uri, n) AS landing_uri, max(filled) AS cart, max(CASE WHEN event = 'buy' THEN filled ELSE 0 END) AS bought
+  FROM carts GROUP BY user_id, ip, visit
+)
+SELECT landing_uri, count(*) AS visits, CAST(sum(cart) AS BIGINT) AS carts, CAST(sum(bought) AS BIGINT) AS purchases, sum(bought) / count(*) AS conversion
+FROM visits GROUP BY landing_uri"""
+
+SEARCH_TERM_REPORT_SQL = f"""WITH {REQUEST_PARSE_SQL},
+following AS (
+  SELECT user_id, ip, split_part(req_uri, '#', 1) AS address, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS gap
+  FROM requests_ok WINDOW w AS (PARTITION BY user_id, ip ORDER BY ts, "offset", kpart)
+),
+sent AS (
+  SELECT *, substr(list_filter(string_split(substr(address, strpos(address, '?') + 1), '&'), lambda p: split_part(p, '=', 1) = 'q')[1], 3) AS q
+  FROM following WHERE contains(address, '?')
+),
+decoded AS (
+  SELECT *, CASE WHEN NOT contains(regexp_replace(q, '%[0-9A-Fa-f]{{2}}', '', 'g'), '%') THEN TRY(url_decode(replace(q, '+', ' '))) END AS plain FROM sent
+),
+terms AS (
+  SELECT *, trim(regexp_replace(nfc_normalize(lower(coalesce(plain, q))), '\\s+', ' ', 'g')) AS term FROM decoded
+)
+SELECT term, count(*) AS searches, count(DISTINCT (user_id, ip)) AS visitors, count_if(coalesce(gap > 1800000000, true))::BIGINT AS dead_ends
+FROM terms WHERE term <> '' GROUP BY term"""
+
 ACCOUNT_TAKEOVERS_SQL = f"""{LOGIN_WARNINGS_SQL.replace("WITH ", f"WITH {REQUEST_PARSE_SQL},", 1).removesuffix(" SELECT * FROM warnings")},
 before AS (
   SELECT *, lag(kpart) OVER w AS p, lag("offset") OVER w AS o, row_number() OVER w AS n

@@ -61,6 +61,65 @@ def test_moves(spark, requests):
     assert got == pytest.approx({(a, b, n, len(visitors[a, b])): n / total[a] for (a, b), n in moves.items()})
 
 
+def _visits(requests):
+    """Each visitor's visits, as lists of ``s, offset, kpart, uri, event``."""
+    for who in {r[3:5] for r in requests}:
+        visit = []
+        for row in sorted((r[2], r[1], r[0], *r[5:]) for r in requests if r[3:5] == who):
+            if visit and row[0] - visit[-1][0] > GAP:
+                yield who, visit
+                visit = []
+            visit.append(row)
+        yield who, visit
+
+
+def test_landing_pages(spark, requests):
+    rng = random.Random(13)
+    rows = [(*r, rng.choice(["view", "view", "cart", "buy", "Buy"])) for r in requests]
+    want = defaultdict(lambda: [0, 0, 0])
+    for _, visit in _visits(rows):
+        events = [r[4] for r in visit]
+        first_cart = events.index("cart") if "cart" in events else len(events)
+        for i, n in enumerate([1, "cart" in events, "buy" in events[first_cart:]]):
+            want[visit[0][3]][i] += n
+    df = spark.createDataFrame(rows, "kpart int, offset bigint, s bigint, user_id int, ip string, req_uri string, event string")
+    got = vis.landing_pages(df.withColumn("ts", F.timestamp_seconds("s")), ["user_id", "ip"]).collect()
+    assert {r.landing_uri: [r.visits, r.carts, r.purchases] for r in got} == dict(want)
+    assert all(r.conversion == r.purchases / r.visits for r in got)
+
+
+TERMS = {
+    "/search?q=Caf%C3%A9++Table": "café table",
+    "/search?q=cafe%CC%81%20table": "café table",
+    "/s?a=1&q=CAFÉ+table&q=other#x": "café table",
+    "/s?q=50%25%2B": "50%+",
+    "/s?q=50%+Off": "50%+off",
+    "/s?q=%FF+A": "%ff+a",
+    "/s?q=a=b?c": "a=b?c",
+    "/s?q=%0A+%E2%98%95": "☕",
+    "/s?q=+": None,
+    "/s?q": None,
+    "/s?q&q=late": None,
+    "/s?Q=x": None,
+    "/s#?q=x": None,
+    "/q=x": None,
+}
+
+
+def test_search_terms(spark, requests):
+    rng = random.Random(14)
+    rows = [(*r[:5], rng.choice([*TERMS, "/"])) for r in requests]
+    want = defaultdict(lambda: [0, set(), 0])
+    for who, visit in _visits(rows):
+        for row in visit:
+            if term := TERMS.get(row[3]):
+                want[term][0] += 1
+                want[term][1].add(who)
+                want[term][2] += row is visit[-1]
+    got = vis.search_terms(_frame(spark, rows), ["user_id", "ip"]).collect()
+    assert {r.term: (r.searches, r.visitors, r.dead_ends) for r in got} == {t: (n, len(who), dead) for t, (n, who, dead) in want.items()}
+
+
 def test_takeovers(spark, requests):
     rng = random.Random(12)
     logins, t = [], 10_000
