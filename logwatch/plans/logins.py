@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.functions.time import add_seconds, floor_time
+from logwatch.operators import campaigns as camp
 from logwatch.operators import ingest as ing
 from logwatch.operators import patterns as pat
 from logwatch.operators import serving as srv
@@ -54,6 +55,12 @@ def login_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_login_warnings(spark, read_topic(spark, data_dir, LOGIN_TOPIC), run_dir(spark, "login_warnings"))
 
 
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login warnings grouped into attacks; also writes which campaign each warning belongs to."""
+    named = camp.warning_campaigns(warnings_of(accepted_logins(spark, data_dir)))
+    return camp.campaigns(write_table(named, os.path.join(run_dir(spark, "attack_campaigns"), "warnings")))
+
+
 def consecutive_failure_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of the login pattern with all three events."""
     m = pat.login_failure_matches(accepted_logins(spark, data_dir), PATTERN_N, PATTERN_WITHIN_S, carry=["ts", "ip"])
