@@ -118,3 +118,10 @@ def test_streaks_advanced_by_interval(spark, rows, dur, mx, cuts):
         streaks.unpersist()
     want = alerts([(k, t, i, f, dur, mx) for i, (k, t, f) in enumerate(rows)])
     assert got == want
+
+
+def test_scan_summarises_before_the_shuffle(spark, capsys):
+    """All rows move once; for the carry only a summary of each bucket does."""
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), F.timestamp_seconds("id").alias("ts"), "id")
+    prefix_scan(df, ["k"], [F.col("ts")], time_bucket(F.col("ts"), 10), [Prefix("latest", F.col("id"))]).explain()
+    assert "partial_max(" in capsys.readouterr().out
