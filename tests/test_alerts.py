@@ -81,3 +81,20 @@ def test_open_streaks_cost_nothing_while_idle(spark):
     many = written(0, range(300), 1000)
     written(1, [999], 2000)  # the watermark passes all deadlines
     assert written(2, [999], 3000) < 20 < 300 <= many
+
+
+def test_rows_of_one_busy_group_are_spread(spark):
+    """They wait in all partitions of the state, and the group's alerts are those of its rows in order."""
+    out, rng = tempfile.mkdtemp(prefix="alerts-", dir="/tmp"), random.Random(7)
+    rows = [(1_000_000_000 + 10_000 * rng.randrange(400), i, 0, 7, rng.random() < 0.8) for i in range(400)]
+    rows = [(*r, r[0] + 1_000_000 * rng.choice([-1, 0, 1, 2]), rng.choice([-1, 2, 3])) for r in rows]
+    df = spark.createDataFrame(rows, "us bigint, offset bigint, kpart int, user_id bigint, fails boolean, deadline_us bigint, max_times int")
+    df = df.selectExpr("1 as rule_id", "'{}' as group_key", "timestamp_micros(us) as ts", "*").drop("us")
+    publish_batch(df.select(*[f.split()[0] for f in alerts.ROW_SCHEMA.split(", ")]), f"{out}/fanned", 0)
+    alerts.start_streaks(spark, out).awaitTermination()
+    waiting = spark.read.format("statestore").load(f"{out}/checkpoint_alerts")
+    assert waiting.select("partition_id").distinct().count() == 8
+    alerts.close_topics(spark, out)
+    got = [(r.first_offset, r.fail_count) for r in alerts.alerts(spark, out).collect()]
+    want = [(s.first[1], s.count) for s in alerts.advance(None, sorted(rows), 2_000_000_000)[1]]
+    assert len(want) > 5 and sorted(got) == sorted(want)
