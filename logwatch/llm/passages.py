@@ -11,7 +11,8 @@ cannot be one.
 Hits are then extended to the exact repeats around them.  All windows of
 ``length`` words over a hit are compared by 128-bit hashes with those of the
 documents that were hit.  Runs of windows that are equal as a whole in
-several documents are compared once.
+several documents are compared once: each repeats the first document that holds
+it, so only that document's own windows must be looked for in earlier ones.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def _single_windows(length: int):
 
 
 def _cut_words(length: int):
-    """Task function over ``doc_id, text, starts``: the text without the windows that start there."""
+    """Task function over ``doc_id, text, repeats``: the text without the windows that start in these ranges."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +159,9 @@ def _cut_words(length: int):
                 words = text.as_py().encode().split()
                 gone = np.zeros(len(words) + 1, np.int64)
                 if found.is_valid:
-                    at = found.values.to_numpy(zero_copy_only=False)
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + length, -1)
+                    start, windows = (found.values.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+                    np.add.at(gone, start, 1)
+                    np.add.at(gone, start + windows - 1 + length, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 counts.append(len(words))
                 removed.append(int(gone.sum()))
@@ -184,8 +185,8 @@ def block_hits(texts: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
         return stored(hits, "passages")
 
 
-def _repeat_starts(texts: DataFrame, length: int, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``doc_id, begins``: where windows begin that a document with a smaller id holds too."""
+def _repeats(texts: DataFrame, length: int, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc_id, repeats``: ranges ``start, windows`` of windows that a document with a smaller id holds too."""
     hits = block_hits(texts, length)
     runs = texts.join(hits.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "hits")
     runs = kept(runs.mapInArrow(_around_hits(length), "anchor long, digest long, doc_id long, start long, windows long"))
@@ -195,15 +196,18 @@ def _repeat_starts(texts: DataFrame, length: int, kept: Callable[[DataFrame], Da
     wanted = wanted.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "digest", "start", "windows", "first_doc")).alias("runs"))
     windows = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("text", "runs")
     windows = kept(windows.mapInArrow(_single_windows(length), "one long, two long, anchor long, digest long, at long, first_doc long"))
-    firsts = windows.groupBy("one", "two").agg(F.min("first_doc").alias("first"))
-    # For each run of windows, the smallest document that holds each one; a lone run is the same throughout.
-    mixed_runs = windows.join(firsts, ["one", "two"]).groupBy("anchor", "digest").agg(F.collect_set(F.struct("at", "first")).alias("firsts"))
-    alone = F.transform(F.sequence(F.lit(0).cast("long"), F.col("one.windows") - 1), lambda at: F.struct(at.alias("at"), F.col("one.doc_id").alias("first")))
-    lone_runs = equal.join(several, "anchor", "left_anti").select("anchor", "digest", alone.alias("firsts"))
-    known = runs.join(mixed_runs.unionByName(lone_runs), ["anchor", "digest"])
-    begins = F.transform(F.filter("firsts", lambda x: x["first"] < F.col("doc_id")), lambda x: x["at"] + F.col("start"))
-    begins = known.select("doc_id", begins.alias("begins")).filter(F.size("begins") > 0)
-    return begins.groupBy("doc_id").agg(F.flatten(F.collect_list("begins")).alias("begins"))
+    # Stored, so that the join's exchanges serve the join alone and a very common window can be split.
+    shared = windows.groupBy("one", "two").agg(F.min("first_doc").alias("first"), F.max("first_doc").alias("last"))
+    shared = kept(shared.filter("first < last").select("one", "two", "first"))
+    older = windows.join(shared, ["one", "two"]).filter("first < first_doc")
+    older = kept(older.groupBy("anchor", "digest").agg(F.collect_set("at").alias("older")))
+    firsts = equal.join(older, ["anchor", "digest"], "left").select("anchor", "digest", F.col("one.doc_id").alias("first_doc"), "older")
+    # A later document repeats the whole run; the first one only what is older still.
+    whole = F.array(F.struct("start", "windows"))
+    single = F.transform("older", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).cast("long").alias("windows")))
+    known = runs.join(firsts, ["anchor", "digest"]).filter("first_doc < doc_id or older is not null")
+    known = known.select("doc_id", F.when(F.col("first_doc") < F.col("doc_id"), whole).otherwise(single).alias("repeats"))
+    return known.groupBy("doc_id").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
 
 
 def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
@@ -217,8 +221,8 @@ def without_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     """
     with short_lived(docs.sparkSession, "passages") as kept:
         texts = dealt(id_and_text(docs), "doc_id", "passages")
-        begins = stored(_repeat_starts(texts, length, kept), "passages")
-    joined = texts.join(begins.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "begins")
+        repeats = stored(_repeats(texts, length, kept), "passages")
+    joined = texts.join(repeats.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "repeats")
     return joined.mapInArrow(_cut_words(length), "doc_id long, n_words long, n_removed long, kept binary")
 
 

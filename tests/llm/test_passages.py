@@ -6,6 +6,7 @@ import random
 import re
 
 from logwatch.llm import passages
+from logwatch.llm.tables import short_lived
 
 
 def plain_cut(rows, length=50):
@@ -43,5 +44,16 @@ def test_matches_direct_comparison(corpus):
     assert got == plain_cut(rows)
 
 
+def test_a_copied_text_is_one_range(corpus):
+    """What is kept of a repeat does not grow with its length, unless its first document repeats others in part."""
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join(["new", *words]))]
+    with short_lived(corpus(rows).sparkSession, "passages") as kept:
+        found = passages._repeats(corpus(rows), 50, kept).collect()
+    places = {r.doc_id: {(x.start, x.start + x.windows) for x in r.repeats} for r in found}
+    assert set(places) == {2, 3} and all(len(p) < 3000 / 10 for p in places.values())
+    assert {at for a, b in places[3] for at in range(a, b)} == set(range(1, 2952))
+
+
 def test_empty_table(corpus):
     assert passages.without_passages(corpus([])).count() == 0
