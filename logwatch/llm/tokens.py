@@ -17,6 +17,8 @@ CACHE_CHARACTERS = 8_000_000
 #: Where byte-level files without a pattern of their own cut a text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
+#: Stands after each word when many are encoded as one text, and how many those are.
+_GAP, _GAP_WORDS = " \0 ", 200
 
 
 def _tokenizer(path: str):
@@ -86,7 +88,7 @@ class WordEncoder:
     """Encodes with a tokenizer that drops white space, as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     A text's ids are then those of its words in a row.  Each distinct word is
-    encoded by the tokenizer once and then looked up.  Texts that hold a
+    encoded by the tokenizer once, together with others, and then looked up.  Texts that hold a
     special token are encoded whole, since there the pattern sees the text in
     parts.
     """
@@ -96,6 +98,8 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Otherwise a word's ids depend on the white space around it, and all texts are encoded whole.
         self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        gap = self.tokenizer.encode(_GAP, add_special_tokens=False).ids
+        self.gap = gap[0] if len(gap) == 1 else None
         self._clear()
 
     def _clear(self) -> None:
@@ -106,18 +110,31 @@ class WordEncoder:
         self.used = 0
         self.held = 0
 
-    def _add(self, words: list[str], ids: list) -> None:
-        """Append words and their ids (a sequence for each)."""
-        at, lengths = len(self.index), np.fromiter(map(len, ids), np.int64, len(ids))
-        total = int(lengths.sum())
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has.
+
+        Many words are encoded as one text, which costs far less than one each.
+        The id of the gap tells where a word ends, unless a word holds it too.
+        """
+        if self.gap is not None:
+            texts = [_GAP.join([*words[a : a + _GAP_WORDS], ""]) for a in range(0, len(words), _GAP_WORDS)]
+            ids = np.concatenate([np.array(t, np.uint32) for t in _whole(self.tokenizer, texts)])
+            gaps = np.flatnonzero(ids == self.gap)
+            if len(gaps) == len(words):
+                return np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1
+        each = _whole(self.tokenizer, words)
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
+
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Append words, their ids in a row and how many each has."""
+        at, total = len(self.index), len(ids)
         while at + len(words) > len(self.first):
             self.first, self.length = np.resize(self.first, 2 * len(self.first)), np.resize(self.length, 2 * len(self.length))
         while self.used + total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
         self.first[at : at + len(words)] = self.used + np.cumsum(lengths) - lengths
         self.length[at : at + len(words)] = lengths
-        if total:
-            self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
+        self.ids[self.used : self.used + total] = ids
         self.used += total
         self.index.update(zip(words, range(at, at + len(words))))
 
@@ -135,7 +152,7 @@ class WordEncoder:
                 counts.append(len(own))
         missing = [w for w in dict.fromkeys(words) if w not in self.index]
         if missing:
-            self._add(missing, _whole(self.tokenizer, missing))
+            self._add(missing, *self._encode_words(missing))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.length[at]
         ends = np.cumsum(lengths)
