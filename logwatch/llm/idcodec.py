@@ -4,25 +4,25 @@ Ids are coded with predictions of three orders.  The two
 ids before (order 2) and the one before (order 1) each propose the id that
 followed them last time, with a confidence.  First comes which of them is
 right, if any; the pair of confidences selects the counts for that.  An id that
-neither proposed is spelled out four bits at a time, with counts of what
-followed the bits before (order 0).  So the mix of the orders adapts to how
-well each has done.
+neither proposed is coded by how often it occurred so far (order 0), a new one
+as a plain number.  So the mix of the orders adapts to how well each has done.
 
-A block holds a fixed number of ids, starts with a fresh model and carries a
-checksum, so damage stays within it and any block can be read alone.  Numpy
-codes many blocks in step.
+A block holds up to about two million ids, starts with a fresh model and carries
+a checksum, so damage stays within it and any block can be read alone.  Its ids
+are dealt over lanes, one stretch each.  Numpy codes all lanes in step, and they
+share one model, which so learns fast and stays small enough for the caches.
 
 A block is stored as one binary value, all numbers little-endian:
-``b"TIDS"``, ids (uint32), crc32 of the ids as uint32 values (uint32), pieces
+``b"TID2"``, ids (uint32), crc32 of the ids as uint32 values (uint32), pieces
 (uint32), then for each piece ``doc_id, start, length, doc_tokens`` (int64),
-then the coded 32-bit words.
+then the coded 32-bit words, of which the first is the number of ids again.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwatch.llm.tables import documents, id_and_text, stored
+from logwatch.llm.tables import documents, id_and_text, raw_text, slices, stored
 from logwatch.llm.tokens import encoder, tokenizer_file
 
-BLOCK_IDS = 2048
-#: Blocks coded in step.
-LANES = 2048
+#: Stretches of a block that are coded in step, at most 65,536, and the ids in each.
+LANES, STRETCH = 8192, 256
 END_ID = 2
 
-_MAGIC, _HEADER = b"TIDS", struct.Struct("<4sIII")
+_MAGIC, _HEADER = b"TID2", struct.Struct("<4sIII")
 _WORD = np.uint64(32)
 _LOW = np.uint64((1 << 32) - 1)
-_ROWS = 512  # count rows that an id's last four bits share
-_STEP, _LIMIT = 16, 1 << 13  # what one occurrence adds to a count, and the sum at which a row is halved
-_COUNT, _EACH = np.uint64(0xFFFF), np.uint64(1 << 32 | 1 << 16 | 1)  # three counts in one number
-_ONE_MORE = np.array([_STEP, _STEP << 16, _STEP << 32], np.uint64)
-_UPTO = np.triu(np.ones((16, 16), np.float32))  # turns counts into running sums
+_IDS, _ORDERS = 1 << 16, 1 << 12  # parts of the interval for an id and for the order that is right
+_NEW, _PREDICTED = _IDS, _IDS + 1
+_PAIRS = 1 << 16  # cells that pairs of ids share
+_TEXT_BYTES = 1 << 24  # text encoded at once
 
 
 class DamagedBlockError(ValueError):
@@ -56,188 +54,196 @@ class _Writer:
     """A carry-free range coder for each lane, narrowed step by step."""
 
     def __init__(self, lanes: int):
-        self.now = np.arange(lanes)
         self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
         self.lanes, self.words = [], []
 
-    def enter(self, lanes: np.ndarray) -> None:
-        """Go on with these lanes only, until ``leave``."""
-        self.whole = self.now, self.low, self.range
-        self.now, self.low, self.range = (s.take(lanes) for s in self.whole)
-
-    def leave(self) -> None:
-        lanes, low, width = self.now, self.low, self.range
-        self.now, self.low, self.range = self.whole
-        self.low[lanes], self.range[lanes] = low, width
-
-    def place(self, share: np.ndarray) -> np.ndarray | None:
-        """Which of the interval's parts of size ``share`` holds the coded point; none when writing."""
-        return None
-
-    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
-        self.lanes.append(self.now[moving])
-        self.words.append(settled.astype("<u4"))
-
     def narrow(self, share: np.ndarray, below: np.ndarray, size: np.ndarray) -> None:
         """Take part ``[below, below + size)`` in units of ``share``."""
         self.low += share * below
         self.range = share * size
 
     def settle(self) -> None:
-        """Move a word wherever the interval has become narrow; due after every second step."""
+        """Move a word wherever the interval has become narrow."""
         moving = np.flatnonzero(self.range <= _LOW)
         if len(moving):
-            low, width = self.low[moving], self.range[moving]
+            low = self.low.take(moving)
             # An interval across a word's edge is cut there, so that its leading word is settled.
-            across = (low ^ (low + width - np.uint64(1))) >> _WORD != 0
-            self.range[moving] = np.where(across, _LOW + np.uint64(1) - (low & _LOW), width) << _WORD
+            self.range[moving] = np.minimum(self.range.take(moving), _LOW + np.uint64(1) - (low & _LOW)) << _WORD
             self.low[moving] = low << _WORD
             self.move(moving, low >> _WORD)
 
-    def coded(self) -> list[bytes]:
-        """The words of each lane, with those that name a point of its last interval."""
-        low, lanes = self.low, np.concatenate([*self.lanes, self.now, self.now])
-        words = np.concatenate([*self.words, (low >> _WORD).astype("<u4"), (low & _LOW).astype("<u4")])
-        order = np.argsort(lanes, kind="stable")
-        return [w.tobytes() for w in np.split(words[order], np.cumsum(np.bincount(lanes, minlength=len(low)))[:-1])]
+    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
+        self.lanes.append(moving.astype(np.uint16))
+        self.words.append(settled.astype("<u4"))
+
+    def coded(self) -> bytes:
+        """All lanes' words, in the order in which a reader takes them: two words ahead of the writer."""
+        every = np.arange(len(self.low), dtype=np.uint16)
+        words = np.concatenate([*self.words, (self.low >> _WORD).astype("<u4"), (self.low & _LOW).astype("<u4")])
+        written, taken = np.concatenate([*self.lanes, every, every]), np.concatenate([every, every, *self.lanes])
+        out = np.empty_like(words)
+        out[np.argsort(taken, kind="stable")] = words[np.argsort(written, kind="stable")]
+        return out.tobytes()
 
 
 class _Reader(_Writer):
     """Reads what a writer coded."""
 
-    def __init__(self, coded: list[bytes]):
-        super().__init__(len(coded))
-        sizes = np.array([len(c) // 4 for c in coded])
-        self.source = np.frombuffer(b"".join(coded) + bytes(16), "<u4").astype(np.uint64)
-        at = np.cumsum(sizes) - sizes
-        self.point = self._word(at) << _WORD | self._word(at + 1)
-        self.at = at + 2
+    def __init__(self, lanes: int, coded: np.ndarray):
+        super().__init__(lanes)
+        self.source, self.at = coded.astype(np.uint64), 0
+        self.point = self._next(lanes) << _WORD | self._next(lanes)
 
-    def _word(self, at: np.ndarray) -> np.ndarray:
-        return self.source[np.minimum(at, len(self.source) - 1)]
+    def _next(self, count: int) -> np.ndarray:
+        self.at += count
+        if self.at > len(self.source):
+            raise DamagedBlockError("block ends too early")
+        return self.source[self.at - count : self.at]
 
-    def enter(self, lanes: np.ndarray) -> None:
-        super().enter(lanes)
-        self.points, self.point = self.point, self.point.take(lanes)
-
-    def leave(self) -> None:
-        self.points[self.now] = self.point
-        self.point = self.points
-        super().leave()
+    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
+        self.point[moving] = self.point.take(moving) << _WORD | self._next(len(moving))
 
-    def place(self, share: np.ndarray) -> np.ndarray:
-        return (self.point - self.low) // share
 
-    def move(self, moving: np.ndarray, settled: np.ndarray) -> None:
-        lanes = self.now[moving]
-        self.point[moving] = self.point[moving] << _WORD | self._word(self.at[lanes])
-        self.at[lanes] += 1
+def _look_up(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The cells' values; only damage leads outside the table, and clipping is faster than a check."""
+    return table.take(cells, mode="clip")
 
 
 class _Model:
-    """Predictions and counts of many blocks; both directions drive it alike."""
+    """Predictions and counts of a block, which all its lanes share; both directions drive it alike."""
 
-    def __init__(self, lanes: int):
-        lane = np.arange(lanes)
-        self.last, self.older = np.zeros((2, lanes), np.int64)
+    def __init__(self, steps: int, lanes: int):
+        self.last, self.mixed = np.zeros((2, lanes), np.int64)
         #: What followed the last two ids and the last one: id << 2 | confidence.
-        self.followed = [np.zeros(lanes << bits, np.int64) for bits in (10, 9)]
-        self.own = lane << 10, lane << 9, lane << 4
-        #: How often order 2, order 1 and neither was right, 16 bits each.
-        self.right = np.full(lanes << 4, _EACH * np.uint64(_STEP // 2), np.uint64)
-        self.row = lane * (1 + 16 + 256 + _ROWS)
-        self.bits = np.full((lanes * (1 + 16 + 256 + _ROWS), 16), 2, np.uint16)
+        self.followed = np.zeros(_PAIRS, np.int32), np.zeros(_IDS, np.int32)
+        #: What each step coded: ids spelled out, and three times the pair of confidences plus the order that was right.
+        self.spelled, self.orders = np.zeros((steps, lanes), np.int32), np.zeros((steps, lanes), np.uint8)
+        self.done = self.learned = self.due = 0
+        self.counts = np.zeros(_IDS, np.int64)
+        self.right = np.tile([1, 1, 2], (16, 1))
+        #: Each id's part of the interval, below << 32 | size; a new id and an id that was predicted follow.
+        self.part = np.zeros(_IDS + 2, np.uint64)
+        self.part[_PREDICTED] = _IDS
+
+    def learn(self) -> None:
+        """Turn what was coded so far into the parts of the interval; due ever more seldom."""
+        new = slice(self.learned, self.done)
+        self.learned, self.due = self.done, self.done + self.done // 4 + 1
+        self.counts += np.bincount(self.spelled[new].ravel(), minlength=_IDS + 2)[:_IDS]
+        self.right += np.bincount(self.orders[new].ravel(), minlength=48).reshape(16, 3)
+        # As many ids will be new as were seen only once; ids too rare for a part of their own count as new.
+        total = int(self.counts.sum())
+        known = min(_IDS - 16, _IDS * (total - np.count_nonzero(self.counts == 1)) // (total + 1))
+        size = self.counts * known // max(total, 1)
+        ends = np.cumsum(size)
+        self.part[:_IDS] = np.where(size, ends - size << 32 | size, 0)
+        self.part[_NEW] = ends[-1] << 32 | _IDS - ends[-1]
+        self.at = np.full(_IDS, _NEW, np.int32)
+        self.at[: ends[-1]] = np.repeat(np.arange(_IDS, dtype=np.int32), size)
+        share = self.right * (_ORDERS - 3) // self.right.sum(axis=1, keepdims=True) + 1
+        share[:, 2] += _ORDERS - share.sum(axis=1)
+        ends = np.cumsum(share, axis=1)
+        self.second_to, self.first_to = ends[:, :2].T.astype(np.uint64)
+        self.order_size, self.order_below = share.ravel().astype(np.uint64), (ends - share).ravel().astype(np.uint64)
 
     def code(self, coder: _Writer, wanted: np.ndarray | None = None) -> np.ndarray:
-        """The next id of every block: ``wanted`` when writing, else as read."""
-        cells = self.own[0] | (self.last * 0x2F0B + self.older * 0x51ED) >> 3 & 1023, self.own[1] | self.last & 511
-        held = [f.take(c) for f, c in zip(self.followed, cells)]
-        second, first = held[0] >> 2, held[1] >> 2
-        which = self._which(coder, self.own[2] | (held[0] & 3) << 2 | held[1] & 3, None if wanted is None else np.where(second == wanted, 0, 2 - (first == wanted)))
-        left = np.flatnonzero(which == 2)
-        coder.enter(left)
-        ids = np.where(which == 0, second, first)
-        ids[left] = self._spell(coder, left, None if wanted is None else wanted.take(left))
-        coder.leave()
-        for followed, cell, was in zip(self.followed, cells, held):
-            sure = was & 3
-            followed[cell] = np.where(was >> 2 == ids, was + (sure < 3), np.where(sure <= 1, ids << 2 | 1, was - 1))
-        self.last, self.older = ids, self.last
-        return ids
-
-    def _which(self, coder: _Writer, cells: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-        """The order that is right: 0 for order 2, 1 for order 1, 2 for neither."""
-        counts = self.right.take(cells)
-        one = counts & _COUNT
-        two = one + (counts >> np.uint64(16) & _COUNT)
-        total = two + (counts >> _WORD)
-        share = coder.range // total
+        """The next id of every lane: ``wanted`` when writing, else as read."""
+        if self.done == self.due:
+            self.learn()
+        mixed = self.last * 0x9E3B
+        cells = (mixed ^ self.mixed >> 5) & _PAIRS - 1, self.last
+        held = [_look_up(f, c) for f, c in zip(self.followed, cells)]
+        sure = [h & 3 for h in held]
+        second, first = (h >> 2 for h in held)
+        pair = sure[0] << 2 | sure[1]
+        # The order that is right: 0 for order 2, 1 for order 1, 2 for neither.
+        share = coder.range // np.uint64(_ORDERS)
         if wanted is None:
-            place = coder.place(share)
-            wanted = (place >= one).astype(np.int64) + (place >= two)
-        below = np.choose(wanted, (np.uint64(0), one, two))
-        coder.narrow(share, below, np.choose(wanted, (one, two, total)) - below)
+            place = coder.point - coder.low
+            order = np.add(place >= share * _look_up(self.second_to, pair), place >= share * _look_up(self.first_to, pair), dtype=np.int64)
+        else:
+            order = np.where(second == wanted, 0, 2 - (first == wanted))
+        chosen = 3 * pair + order
+        coder.narrow(share, _look_up(self.order_below, chosen), _look_up(self.order_size, chosen))
+        # An id that neither predicted; the others' intervals stay as they are.
+        share = coder.range // np.uint64(_IDS)
+        if wanted is None:
+            spelled = _look_up(self.at, ((coder.point - coder.low) // share).view(np.int64))
+        else:
+            spelled = np.where(_look_up(self.part, wanted) == 0, _NEW, wanted)
+        spelled = np.where(order == 2, spelled, _PREDICTED)
+        part = _look_up(self.part, spelled)
+        coder.narrow(share, part >> _WORD, part & _LOW)
         coder.settle()
-        counts += _ONE_MORE.take(wanted)
-        self.right[cells] = np.where(total > _LIMIT, counts >> np.uint64(1) & _EACH * np.uint64(0x7FFF) | _EACH, counts)
-        return wanted
-
-    def _spell(self, coder: _Writer, lanes: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
-        """All 16 bits of an id, four at a time; the bits before them select the row of counts."""
-        before, first, counts = np.zeros(len(lanes), np.int64), 16 * np.arange(len(lanes)), self.bits.reshape(-1)
-        rows = self.row.take(lanes)
-        for done, start in ((0, 0), (4, 1), (8, 17), (12, 273)):
-            row = rows + start + ((before * 0x9E5 >> 2) % _ROWS if done == 12 else before)
-            own = self.bits.take(row, axis=0)
-            upto = own.astype(np.float32) @ _UPTO
-            total = upto[:, 15]
-            share = coder.range // total.astype(np.uint64)
-            if wanted is None:
-                passed = upto <= np.minimum(coder.place(share).astype(np.float32), total - 1)[:, None]
-                value = np.bitwise_count(np.packbits(passed).view(np.uint16)).astype(np.int64)
-            else:
-                value = wanted >> (12 - done) & 15
-            at = first + value
-            size = own.reshape(-1).take(at)
-            coder.narrow(share, (upto.reshape(-1).take(at) - size).astype(np.uint64), size.astype(np.uint64))
-            counts[16 * row + value] = size + _STEP
-            full = row[total > _LIMIT]
-            if len(full):
-                self.bits[full] = (self.bits[full] + 1) >> 1
-            if done % 8:
-                coder.settle()
-            before = before << 4 | value
-        return before
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """The coded words of each row of ``ids`` [blocks, BLOCK_IDS], values below 65,536."""
-    model, coder = _Model(len(ids)), _Writer(len(ids))
-    for column in np.ascontiguousarray(ids.T, np.int64):
-        model.code(coder, column)
-    return coder.coded()
-
-
-def decode_blocks(coded: list[bytes]) -> np.ndarray:
-    """The ids [blocks, BLOCK_IDS] that ``encode_blocks`` coded."""
-    model, coder = _Model(len(coded)), _Reader(coded)
-    return np.stack([model.code(coder) for _ in range(BLOCK_IDS)], axis=1)
+        if wanted is None:
+            ids = spelled.copy()
+            for number, guess in enumerate((second, first)):
+                right = np.flatnonzero(order == number)
+                ids[right] = guess.take(right)
+        else:
+            ids = wanted
+        new = np.flatnonzero(spelled == _NEW)
+        if len(new):
+            low, share = coder.low.take(new), coder.range.take(new) // np.uint64(_IDS)
+            value = np.minimum((coder.point.take(new) - low) // share, np.uint64(_IDS - 1)) if wanted is None else wanted.take(new).astype(np.uint64)
+            coder.low[new], coder.range[new] = low + share * value, share
+            coder.settle()
+            ids[new] = spelled[new] = value
+        self.spelled[self.done], self.orders[self.done] = spelled, chosen
+        fresh = ids << 2 | 1
+        for followed, cell, was, guess, certain in zip(self.followed, cells, held, (second, first), sure):
+            followed[cell] = np.where(guess == ids, np.minimum(was + 1, was | 3), np.where(certain <= 1, fresh, was - 1))
+        self.last, self.mixed = ids, mixed
+        self.done += 1
+        return ids
+
+
+def _shape(ids: int) -> tuple[int, int]:
+    """Steps and lanes of a block."""
+    lanes = -(-ids // STRETCH)
+    return -(-ids // max(lanes, 1)), lanes
+
+
+def encode_blocks(blocks: Iterable[np.ndarray]) -> list[bytes]:
+    """The coded words of each block of ids, values below 65,536; the first word is their number."""
+    out = []
+    for ids in blocks:
+        steps, lanes = _shape(len(ids))
+        rows = np.zeros(steps * lanes, np.int64)
+        rows[: len(ids)] = ids
+        model, coder = _Model(steps, lanes), _Writer(lanes)
+        for column in np.ascontiguousarray(rows.reshape(lanes, steps).T):
+            model.code(coder, column)
+        out.append(len(ids).to_bytes(4, "little") + coder.coded())
+    return out
+
+
+def decode_blocks(coded: Iterable[bytes]) -> list[np.ndarray]:
+    """The ids of each block that ``encode_blocks`` coded."""
+    out = []
+    for block in coded:
+        words = np.frombuffer(block, "<u4")
+        steps, lanes = _shape(int(words[0]))
+        model, coder = _Model(steps, lanes), _Reader(lanes, words[1:])
+        out.append(np.stack([model.code(coder) for _ in range(steps)], axis=1).ravel()[: words[0]])
+    return out
 
 
 def pack_block(ids: np.ndarray, pieces: np.ndarray, coded: bytes) -> bytes:
     return _HEADER.pack(_MAGIC, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), len(pieces)) + pieces.astype("<i8").tobytes() + coded
 
 
-def read_blocks(blocks: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def read_blocks(blocks: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``ids, pieces`` of each stored block; raises ``DamagedBlockError`` if a checksum fails."""
-    for a in range(0, len(blocks), LANES):
-        part = blocks[a : a + LANES]
-        heads = [_HEADER.unpack_from(b) for b in part]
-        for row, (magic, n, crc, count), b in zip(decode_blocks([b[_HEADER.size + 32 * h[3] :] for b, h in zip(part, heads)]), heads, part):
-            ids = row[:n].astype("<u4")
-            if magic != _MAGIC or zlib.crc32(ids.tobytes()) != crc:
-                raise DamagedBlockError(f"block of {n} ids does not match its checksum")
-            yield ids, np.frombuffer(b, "<i8", 4 * count, _HEADER.size).reshape(-1, 4)
+    for block in blocks:
+        magic, n, crc, count = _HEADER.unpack_from(block)
+        coded = block[_HEADER.size + 32 * count :]
+        if magic != _MAGIC or coded[:4] != n.to_bytes(4, "little"):
+            raise DamagedBlockError("not a block of ids, or its number of ids is damaged")
+        ids = decode_blocks([coded])[0].astype("<u4")
+        if zlib.crc32(ids.tobytes()) != crc:
+            raise DamagedBlockError(f"block of {n} ids does not match its checksum")
+        yield ids, np.frombuffer(block, "<i8", 4 * count, _HEADER.size).reshape(-1, 4)
 
 
 def crc_before(crc: int, size: int) -> int:
@@ -274,37 +280,36 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
         def close(last: bool) -> pa.RecordBatch:
             nonlocal held, pieces, size, done
             ids = np.concatenate(held) if held else np.zeros(0, np.uint32)
-            upto = len(ids) if last else len(ids) // BLOCK_IDS * BLOCK_IDS
-            rows = np.zeros((-(-upto // BLOCK_IDS), BLOCK_IDS), np.uint32)
-            rows.ravel()[:upto] = ids[:upto]
-            coded = encode_blocks(rows) if len(rows) else []
+            upto = len(ids) if last else len(ids) // block_ids * block_ids
+            coded = encode_blocks(ids[a : min(a + block_ids, upto)] for a in range(0, upto, block_ids))
             table = np.array(pieces, np.int64).reshape(-1, 3)  # doc_id, where it starts here, its ids
             begin, end = table[:, 1], table[:, 1] + table[:, 2]
             blocks = []
             for i, words in enumerate(coded):
-                a, b = i * BLOCK_IDS, min((i + 1) * BLOCK_IDS, upto)
+                a, b = i * block_ids, min((i + 1) * block_ids, upto)
                 own = slice(np.searchsorted(end, a, side="right"), np.searchsorted(begin, b))
                 start, to = np.maximum(begin[own], a), np.minimum(end[own], b)
                 listed = np.stack([table[own, 0], start - begin[own], to - start, table[own, 2]], axis=1)
                 blocks.append(pack_block(ids[a:b], listed, words))
-            firsts = done + np.arange(len(blocks)) * BLOCK_IDS
+            firsts = done + np.arange(len(blocks)) * block_ids
             # A document that goes on keeps its place, which then lies before 0.
             pieces = [(d, s - upto, n) for d, s, n in pieces if s + n > upto]
-            columns = [pa.array(np.full(len(blocks), number), pa.int32()), pa.array(firsts, pa.int64()), pa.array(np.minimum(upto - firsts + done, BLOCK_IDS), pa.int64()), pa.array(blocks, pa.binary())]
+            columns = [pa.array(np.full(len(blocks), number), pa.int32()), pa.array(firsts, pa.int64()), pa.array(np.minimum(upto - firsts + done, block_ids), pa.int64()), pa.array(blocks, pa.binary())]
             held, size, done = [ids[upto:]], len(ids) - upto, done + upto
             return pa.RecordBatch.from_arrays(columns, ["part", "first", "ids", "block"])
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at, to in slices(raw_text(batch.column(1))[1], _TEXT_BYTES):
+                part = batch.slice(at, to - at)
                 for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
                     pieces.append((doc, size, len(ids) + 1))
                     held += [ids, np.array([end_id], np.uint32)]
                     size += len(ids) + 1
-                if size >= LANES * BLOCK_IDS:
+                if size >= block_ids:
                     yield close(last=False)
         yield close(last=True)
 
+    block_ids = LANES * STRETCH
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = id_and_text(docs).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     return stored(ordered.mapInArrow(run, "part int, first long, ids long, block binary"), "token_ids")
